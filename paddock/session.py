@@ -8,11 +8,16 @@ folder, so every executor and a restarted driver see the same files.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+WAREHOUSE_KEY = "spark.sql.warehouse.dir"
+_SHIPPED: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "paddock") -> SparkSession:
@@ -32,12 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir``; fails when the session names none."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder of ``spark.checkpoint.dir``.
+
+    When the session names none, the context's checkpoint folder is used, and failing that a
+    ``_checkpoints`` folder inside the SQL warehouse (shared storage on a cluster, like every
+    managed table); the choice is written back to the session so later steps agree.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
+        root = spark.conf.get(WAREHOUSE_KEY).rstrip("/") + "/_checkpoints"
+        spark.conf.set(CHECKPOINT_KEY, root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -55,3 +66,27 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, unique per call."""
     return f"{checkpoint_root(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``paddock`` importable in the Python workers of this context, once per context.
+
+    The package's sources are zipped on the driver and added with ``addPyFile`` (what
+    ``--py-files`` does at submit time), so pandas UDFs defined in the package unpickle on any
+    executor.  Deployments that install the package on every node may skip this.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(here)
+    archive = os.path.join(tempfile.mkdtemp(prefix="paddock-lib-"), "paddock.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(here):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.session import ship_package
+
 # The 28 raw race columns in their stored order.
 RAW_RACE_COLUMNS = [
     "race_id", "race_round", "race_title", "race_course", "weather", "ground_status", "time", "date",
@@ -44,7 +46,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table; raw race and runner tables come back in their stored column order."""
+    """One stored table; raw race and runner tables come back in their stored column order.
+
+    Reading also makes sure the package is importable on the executors (see
+    :func:`paddock.session.ship_package`), since several readers feed pandas UDFs.
+    """
+    ship_package(spark)
     df = spark.read.parquet(table_path(root, name))
     if name == "raw_races":
         return df.select(*RAW_RACE_COLUMNS)
