@@ -85,3 +85,24 @@ def blend_histogram(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def last_time_histogram(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     return e.histogram(clean_runners(spark, root), "last_time", n)
+
+
+SCORE_RUNS = {"predict_is_tansyo": "search-2019-12", "predict_is_hukusyo": "folds-2019-12"}
+
+
+def attach_predictions(spark: SparkSession, root: str, runs: dict[str, str] | None = None) -> DataFrame:
+    """Puts each scoring run's probability beside the scored runners by runner key.
+
+    ``runs`` maps an output column to the ``model_run`` whose scores fill it (by default the win
+    probability of the search run and the place probability of the fold run).  Each run is reduced
+    to one row per runner (its copies agree) and left-joined, so a runner a run did not score gets
+    NULL and row order never matters.
+    """
+    runs = runs or SCORE_RUNS
+    key = ["race_id", "horse_number"]
+    left = score_outcomes(spark, root).select(*key)
+    scores = t.runner_scores(spark, root)
+    for col, run in runs.items():
+        one = scores.filter(F.col("model_run") == run).groupBy(*key).agg(F.max(col).alias(col))
+        left = left.join(one, key, "left")
+    return left
