@@ -114,3 +114,32 @@ def last_time_outlier_races(spark: SparkSession, root: str, below: float = 20.0)
         F.count(F.lit(1)).alias("n_runners"),
     )
     return per_race.filter(F.col("n_outliers") > 0)
+
+
+# DuckDB SQL over the stored tables (registered as views under their names) that states what
+# race_rounds returns: of rows repeating a race_id the greatest round text is kept, and the
+# characters R, space and newline are stripped before the cast.
+RACE_ROUNDS_SQL = """
+SELECT race_id, TRY_CAST(trim(max(race_round), 'R ' || chr(10)) AS INTEGER) AS race_round
+FROM raw_races
+GROUP BY race_id
+"""
+
+# DuckDB SQL stating what payout_amounts returns on tables whose repeated race rows are exact
+# copies: the twelve payouts as whole yen, thousands commas removed.
+PAYOUT_AMOUNTS_SQL = """
+SELECT DISTINCT race_id,
+  TRY_CAST(replace(tansyo, ',', '') AS BIGINT) AS tansyo,
+  TRY_CAST(replace(hukusyo_first, ',', '') AS BIGINT) AS hukusyo_first,
+  TRY_CAST(replace(hukusyo_second, ',', '') AS BIGINT) AS hukusyo_second,
+  TRY_CAST(replace(hukusyo_third, ',', '') AS BIGINT) AS hukusyo_third,
+  TRY_CAST(replace(wakuren, ',', '') AS BIGINT) AS wakuren,
+  TRY_CAST(replace(umaren, ',', '') AS BIGINT) AS umaren,
+  TRY_CAST(replace(wide_1_2, ',', '') AS BIGINT) AS wide_1_2,
+  TRY_CAST(replace(wide_1_3, ',', '') AS BIGINT) AS wide_1_3,
+  TRY_CAST(replace(wide_2_3, ',', '') AS BIGINT) AS wide_2_3,
+  TRY_CAST(replace(umatan, ',', '') AS BIGINT) AS umatan,
+  TRY_CAST(replace(renhuku3, ',', '') AS BIGINT) AS renhuku3,
+  TRY_CAST(replace(rentan3, ',', '') AS BIGINT) AS rentan3
+FROM raw_races
+"""

@@ -106,3 +106,14 @@ def attach_predictions(spark: SparkSession, root: str, runs: dict[str, str] | No
         one = scores.filter(F.col("model_run") == run).groupBy(*key).agg(F.max(col).alias(col))
         left = left.join(one, key, "left")
     return left
+
+
+# DuckDB SQL stating what blend_scores returns: one row per scored runner, both probabilities on
+# a 0-100 scale and their even blend.
+BLEND_SCORES_SQL = """
+SELECT race_id, horse_number,
+  predict_is_tansyo * 100.0 AS win_score,
+  predict_is_hukusyo * 100.0 AS place_score,
+  0.5 * (predict_is_tansyo * 100.0) + 0.5 * (predict_is_hukusyo * 100.0) AS blend
+FROM (SELECT DISTINCT race_id, horse_number, predict_is_tansyo, predict_is_hukusyo FROM runner_scores)
+"""

@@ -164,3 +164,52 @@ def approx_top_owners(spark: SparkSession, root: str, min_share: float = 0.01) -
     total = owned.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     counts = owned.groupBy("owner_id").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("share", F.col("n") / total).filter(F.col("share") >= min_share)
+
+
+# DuckDB SQL stating what key_uniqueness returns: per raw table its rows, distinct complete keys,
+# exact repeats, and whether the key is unique.
+KEY_UNIQUENESS_SQL = """
+WITH checks AS (
+  SELECT 'raw_races' AS table_name,
+    (SELECT COUNT(*) FROM raw_races) AS n_rows,
+    (SELECT COUNT(*) FROM (SELECT DISTINCT race_id FROM raw_races WHERE race_id IS NOT NULL)) AS n_keys,
+    (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM raw_races)) AS n_distinct
+  UNION ALL
+  SELECT 'raw_runners',
+    (SELECT COUNT(*) FROM raw_runners),
+    (SELECT COUNT(*) FROM (SELECT DISTINCT race_id, horse_number FROM raw_runners
+                           WHERE race_id IS NOT NULL AND horse_number IS NOT NULL)),
+    (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM raw_runners))
+  UNION ALL
+  SELECT 'result_pages',
+    (SELECT COUNT(*) FROM result_pages),
+    (SELECT COUNT(*) FROM (SELECT DISTINCT race_id FROM result_pages WHERE race_id IS NOT NULL)),
+    (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM result_pages))
+  UNION ALL
+  SELECT 'runner_scores',
+    (SELECT COUNT(*) FROM runner_scores),
+    (SELECT COUNT(*) FROM (SELECT DISTINCT race_id, horse_number FROM runner_scores
+                           WHERE race_id IS NOT NULL AND horse_number IS NOT NULL)),
+    (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM runner_scores))
+)
+SELECT table_name, n_rows, n_keys, n_rows - n_distinct AS n_exact_repeats, n_rows = n_keys AS "unique"
+FROM checks
+"""
+
+# DuckDB SQL stating what value_counts returns: non-NULL value frequencies of the profiled raw
+# columns, repeats included.
+VALUE_COUNTS_SQL = """
+WITH v AS (
+  SELECT 'raw_races' AS table_name, 'weather' AS column_name, weather AS value FROM raw_races
+  UNION ALL SELECT 'raw_races', 'ground_status', ground_status FROM raw_races
+  UNION ALL SELECT 'raw_races', 'race_course', race_course FROM raw_races
+  UNION ALL SELECT 'raw_races', 'where_racecourse', where_racecourse FROM raw_races
+  UNION ALL SELECT 'raw_runners', 'rank', rank FROM raw_runners
+  UNION ALL SELECT 'raw_runners', 'sex_and_age', sex_and_age FROM raw_runners
+  UNION ALL SELECT 'raw_runners', 'owner_id', owner_id FROM raw_runners
+)
+SELECT table_name, column_name, value, COUNT(*) AS n
+FROM v
+WHERE value IS NOT NULL
+GROUP BY table_name, column_name, value
+"""

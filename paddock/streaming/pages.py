@@ -23,7 +23,11 @@ from paddock.sources import tables as t
 
 ARRIVAL_COLUMNS = ["year", "month", "arrival_day", "n_fetches", "n_races", "n_late"]
 LATE_AFTER_DAYS = 30
-PAGE_KEY = F.struct("fetched_at", "fetch_id")
+
+
+def page_key() -> F.Column:
+    """Order of fetches of one race: arrival time, then fetch id."""
+    return F.struct("fetched_at", "fetch_id")
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -120,7 +124,7 @@ def stream_page_arrivals(spark: SparkSession, root: str, out: str | None = None,
 
 
 def _newest_keys(status_versions: DataFrame) -> DataFrame:
-    return status_versions.groupBy("race_id").agg(F.max(PAGE_KEY).alias("_have"))
+    return status_versions.groupBy("race_id").agg(F.max(page_key()).alias("_have"))
 
 
 def extract_batch(batch: DataFrame, existing: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -137,7 +141,7 @@ def extract_batch(batch: DataFrame, existing: DataFrame | None) -> tuple[DataFra
     if existing is not None:
         have = _newest_keys(existing)
         current = current.join(have, "race_id", "left").filter(
-            F.col("_have").isNull() | (PAGE_KEY > F.col("_have"))
+            F.col("_have").isNull() | (page_key() > F.col("_have"))
         ).drop("_have")
     parsed = x.parse_pages(current.select("race_id", "fetch_id", "year", "month", "fetched_at", "html")).persist()
     races, runners, status = raw_tables(parsed)
@@ -150,7 +154,7 @@ def extract_batch(batch: DataFrame, existing: DataFrame | None) -> tuple[DataFra
 
 def current_status(status_versions: DataFrame) -> DataFrame:
     """One status row per race: its stored version with the latest page key."""
-    w = status_versions.groupBy("race_id").agg(F.max_by(F.struct(*STATUS_COLUMNS[1:]), PAGE_KEY).alias("_s"))
+    w = status_versions.groupBy("race_id").agg(F.max_by(F.struct(*STATUS_COLUMNS[1:]), page_key()).alias("_s"))
     return w.select("race_id", *[F.col(f"_s.{c}").alias(c) for c in STATUS_COLUMNS[1:]])
 
 
@@ -195,3 +199,13 @@ def stored_raw_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     runners = current_rows(spark.read.parquet(f"{path}/raw_runners"), status)
     return races.drop("fetched_at", "batch"), runners.drop("fetched_at", "batch")
 
+
+# DuckDB SQL stating what stream_page_arrivals returns once the whole page table has arrived.
+PAGE_ARRIVALS_SQL = """
+SELECT year, month, CAST(fetched_at AS DATE) AS arrival_day,
+  COUNT(*) AS n_fetches, COUNT(DISTINCT race_id) AS n_races,
+  CAST(SUM(CASE WHEN fetched_at > CAST(make_date(year, month, 1) + INTERVAL 1 MONTH + INTERVAL 30 DAY AS TIMESTAMP)
+           THEN 1 ELSE 0 END) AS BIGINT) AS n_late
+FROM result_pages
+GROUP BY year, month, CAST(fetched_at AS DATE)
+"""
