@@ -9,13 +9,13 @@ instead of one window over all races.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import fields as f
 from paddock.operators.clean import one_row_per_key
 from paddock.operators.history import add_labels
-from paddock.operators.ordering import running_sum
+from paddock.operators.ordering import running_sums
 
 SCORE_PAIRS = {"is_tansyo": "predict_is_tansyo", "is_hukusyo": "predict_is_hukusyo"}
 
@@ -111,24 +111,23 @@ def strategies() -> dict[str, tuple[Column, str]]:
 
 
 def strategy_bets(ledger: DataFrame) -> DataFrame:
-    """One row per (strategy, bet): the ledger rows each strategy bets on, with their profit."""
-    parts = [
-        ledger.filter(F.coalesce(cond, F.lit(False))).select(
-            F.lit(name).alias("strategy"), "race_id", "date", F.col(ret).alias("profit")
-        )
+    """One row per (strategy, bet): the ledger rows each strategy bets on, with their profit.
+
+    Every ledger row is read once and expanded into one candidate per strategy, so the ledger's
+    plan runs a single time however many strategies there are.
+    """
+    candidates = F.array(*[
+        F.struct(F.lit(name).alias("strategy"), F.coalesce(cond, F.lit(False)).alias("bet"), F.col(ret).alias("profit"))
         for name, (cond, ret) in strategies().items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])
+    expanded = ledger.select("race_id", "date", F.inline(candidates))
+    return expanded.filter("bet").select("strategy", "race_id", "date", "profit")
 
 
 def profit_curves(ledger: DataFrame) -> DataFrame:
     """Running profit per strategy in (date, race_id) order, with a 1-based bet number."""
     bets = strategy_bets(ledger).withColumn("_one", F.lit(1).cast("bigint"))
-    with_seq = running_sum(bets, "_one", ["date", "race_id"], ["strategy"], "seq")
-    curves = running_sum(with_seq, "profit", ["date", "race_id"], ["strategy"], "cum_profit")
+    curves = running_sums(bets, {"seq": "_one", "cum_profit": "profit"}, ["date", "race_id"], ["strategy"])
     return curves.select("strategy", "seq", "race_id", "date", F.col("profit").cast("bigint").alias("profit"),
                          F.col("cum_profit").cast("bigint").alias("cum_profit"))
 
@@ -183,35 +182,44 @@ def _edges_bin(x: Column, lo: Column, w: Column, n: int, right_closed: bool) ->
     return count.cast("int")
 
 
+def value_range(df: DataFrame, col: str) -> Column:
+    """``struct(lo, hi)`` of the non-NULL values of ``col``, as one scalar subquery."""
+    return df.filter(F.col(col).isNotNull()).agg(
+        F.struct(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi")).alias("r")
+    ).scalar()
+
+
 def equal_width_bins(df: DataFrame, col: str, n: int, right_closed: bool, name: str = "bin") -> DataFrame:
     """Assigns rows with a non-NULL ``col`` to one of ``n`` equal-width bins over the observed range.
 
     Right-closed bins put the minimum in bin 1; left-closed bins put the maximum in bin n.  When
-    the range is empty every row gets bin 1.  The range is a scalar subquery.
+    the range is empty every row gets bin 1.  The range is one scalar subquery; its low edge and
+    width ride along as ``_lo`` and ``_w`` for :func:`bin_table`.
     """
+    rng = value_range(df, col)
     vals = df.filter(F.col(col).isNotNull())
-    rng = vals.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    lo, hi = rng.select("lo").scalar(), rng.select("hi").scalar()
-    ranged = vals.withColumn("_lo", lo).withColumn("_w", (hi - lo) / F.lit(float(n)))
+    ranged = vals.withColumn("_lo", rng["lo"]).withColumn("_w", (rng["hi"] - rng["lo"]) / F.lit(float(n)))
     lo_c, w_c = F.col("_lo"), F.col("_w")
     b = F.when(w_c == 0, F.lit(1)).otherwise(_edges_bin(F.col(col), lo_c, w_c, n, right_closed))
     return ranged.withColumn(name, b)
 
 
 def bin_table(binned: DataFrame, n: int, aggs: list[Column], name: str = "bin") -> DataFrame:
-    """One row per bin 1..n with its edges and the given aggregates; empty bins included."""
+    """One row per bin 1..n with its edges and the given aggregates; empty bins included.
+
+    The edges come from the per-bin table itself (at most ``n`` rows), so the binned rows are
+    aggregated once.
+    """
     spark = binned.sparkSession
     per_bin = binned.groupBy(name).agg(*aggs, F.first("_lo").alias("_lo"), F.first("_w").alias("_w"))
-    rng = binned.agg(F.min("_lo").alias("lo"), F.min("_w").alias("w"))
-    lo, w = rng.select("lo").scalar(), rng.select("w").scalar()
     bins = spark.range(1, n + 1).select(F.col("id").cast("int").alias(name))
-    out = bins.join(per_bin.drop("_lo", "_w"), name, "left")
-    return out.select(
-        name,
-        (lo + (F.col(name) - 1).cast("double") * w).alias("lo"),
-        (lo + F.col(name).cast("double") * w).alias("hi"),
-        *[c for c in out.columns if c != name],
+    out = bins.join(per_bin, name, "left")
+    everywhere = Window.partitionBy()
+    lo, w = F.max("_lo").over(everywhere), F.max("_w").over(everywhere)
+    edged = out.select(
+        "*", (lo + (F.col(name) - 1).cast("double") * w).alias("lo"), (lo + F.col(name).cast("double") * w).alias("hi")
     )
+    return edged.select(name, "lo", "hi", *[c for c in out.columns if c not in (name, "_lo", "_w")])
 
 
 def histogram(df: DataFrame, col: str, n: int) -> DataFrame:

@@ -30,10 +30,10 @@ def _ranged(df: DataFrame, keys: list[str]) -> DataFrame:
     return numbered.checkpoint(eager=True)
 
 
-def running_sum(df: DataFrame, value: str, order: list[str], group: list[str] | None = None,
-                name: str = "running") -> DataFrame:
-    """Adds ``name`` = the sum of ``value`` over all rows of the same ``group`` up to and including
-    this one in ``order``, which must be a total order within the group.
+def running_sums(df: DataFrame, values: dict[str, str], order: list[str], group: list[str] | None = None) -> DataFrame:
+    """Adds, for each ``name: value`` pair, ``name`` = the sum of ``value`` over all rows of the same
+    ``group`` up to and including this one in ``order``, which must be a total order within the
+    group.  All sums share one ranging pass.
 
     Rows of one group are contiguous in the ranges, so the offset table has at most one row per
     (range, group) pair present; it is joined back, and adaptive execution broadcasts it only when
@@ -41,14 +41,26 @@ def running_sum(df: DataFrame, value: str, order: list[str], group: list[str] |
     """
     group = list(group or [])
     keys = group + list(order)
-    ranged = _ranged(df.withColumn("_v", F.col(value)), keys)
+    tmp = {name: f"_v{i}" for i, name in enumerate(values)}
+    ranged = _ranged(df.select("*", *[F.col(v).alias(tmp[n]) for n, v in values.items()]), keys)
     local_w = Window.partitionBy("_pid", *group).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_cum", F.sum("_v").over(local_w))
-    totals = ranged.groupBy("_pid", *group).agg(F.sum("_v").alias("_t"))
+    local = ranged.select("*", *[F.sum(t).over(local_w).alias(f"{t}_cum") for t in tmp.values()])
+    totals = ranged.groupBy("_pid", *group).agg(*[F.sum(t).alias(f"{t}_t") for t in tmp.values()])
     prior_w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(prior_w), F.lit(0))).drop("_t")
-    out = local.join(offsets, ["_pid", *group], "left").withColumn(name, F.col("_cum") + F.col("_off"))
-    return out.drop("_v", "_cum", "_off", "_pid", "_local")
+    offsets = totals.select(
+        "_pid", *group, *[F.coalesce(F.sum(f"{t}_t").over(prior_w), F.lit(0)).alias(f"{t}_off") for t in tmp.values()]
+    )
+    out = local.join(offsets, ["_pid", *group], "left")
+    out = out.select("*", *[(F.col(f"{t}_cum") + F.col(f"{t}_off")).alias(n) for n, t in tmp.items()])
+    drop = ["_pid", "_local", *[f"{t}{suffix}" for t in tmp.values() for suffix in ("", "_cum", "_off")]]
+    return out.drop(*drop)
+
+
+def running_sum(df: DataFrame, value: str, order: list[str], group: list[str] | None = None,
+                name: str = "running") -> DataFrame:
+    """Adds ``name`` = the running sum of ``value`` in ``order`` within ``group`` (see
+    :func:`running_sums`)."""
+    return running_sums(df, {name: value}, order, group)
 
 
 def with_ordinal(df: DataFrame, order: list[str], group: list[str] | None = None, name: str = "ordinal") -> DataFrame:
