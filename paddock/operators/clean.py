@@ -11,7 +11,7 @@ the deduplication exchange.  The per-horse weight fill is a window on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions import fields as f
@@ -189,13 +189,17 @@ def fill_weights(runners: DataFrame) -> DataFrame:
     """A missing body weight takes the horse's mean weight over all its weighed starts, past and
     future, and its missing change becomes 0.  A horse never weighed keeps NULL weight.
 
-    A window on horse_id: one exchange, shared with the history windows that follow.
+    The per-horse mean is an aggregate that combines map-side, joined back on horse_id; a horse
+    with unboundedly many rows costs one partial row per task, and adaptive execution splits its
+    partition in the join.
     """
-    by_horse = Window.partitionBy("horse_id")
+    means = runners.groupBy("horse_id").agg(F.avg("horse_weight").alias("_mean_weight"))
     missing = F.col("horse_weight").isNull()
-    return runners.withColumn(
-        "horse_weight_dif", F.when(missing, F.coalesce("horse_weight_dif", F.lit(0.0))).otherwise(F.col("horse_weight_dif"))
-    ).withColumn("horse_weight", F.coalesce("horse_weight", F.avg("horse_weight").over(by_horse)))
+    return runners.join(means, "horse_id", "left").select(
+        *[c for c in runners.columns if c not in ("horse_weight", "horse_weight_dif")],
+        F.coalesce("horse_weight", "_mean_weight").alias("horse_weight"),
+        F.when(missing, F.coalesce("horse_weight_dif", F.lit(0.0))).otherwise(F.col("horse_weight_dif")).alias("horse_weight_dif"),
+    )
 
 
 def add_ratios(runners: DataFrame) -> DataFrame:

@@ -67,3 +67,43 @@ def with_ordinal(df: DataFrame, order: list[str], group: list[str] | None = None
     """Adds a 0-based ``name`` numbering rows in ``order`` (a total order) within ``group``."""
     counted = running_sum(df.withColumn("_one", F.lit(1).cast("bigint")), "_one", order, group, "_n")
     return counted.withColumn(name, F.col("_n") - 1).drop("_one", "_n")
+
+
+def ranged_lags(df: DataFrame, entity: str, order: list[str], lags: dict[str, tuple[str, int]]) -> DataFrame:
+    """Adds, for each ``name: (column, k)``, ``name`` = the column's value at the k-th previous row
+    of the same ``entity`` in ``order`` (a total order within the entity), NULL before the first.
+
+    Unlike a window partitioned on the entity, one entity's rows may spread over many tasks: rows
+    are range-partitioned on (entity, order), lagged inside each range, and only the first
+    ``depth`` rows of each range's first entity are repaired.  The repair runs on the edge rows
+    alone (the first and last ``depth`` rows of each range's first and last entity, at most
+    ``2 * depth`` per range): lagged over that small table in the same order, a head row sees
+    exactly its true predecessors, since every row within ``depth`` before it is an edge row.
+    """
+    depth = max(k for _, k in lags.values())
+    keys = [entity, *order]
+    ranged = _ranged(df, keys)
+    group = Window.partitionBy("_pid", entity)
+    local_w = group.orderBy("_local")
+    local = ranged.select(
+        "*", F.row_number().over(local_w).alias("_i"), F.count(F.lit(1)).over(group).alias("_n"),
+        *[F.lag(c, k).over(local_w).alias(name) for name, (c, k) in lags.items()],
+    )
+    bounds = ranged.groupBy("_pid").agg(F.min(entity).alias("_first"), F.max(entity).alias("_last"))
+    flagged = local.join(bounds, "_pid").select(
+        "*",
+        ((F.col(entity) == F.col("_first")) & (F.col("_i") <= depth)).alias("_head"),
+        ((F.col(entity) == F.col("_last")) & (F.col("_n") - F.col("_i") < depth)).alias("_tail"),
+    )
+    sources = sorted({c for c, _ in lags.values()})
+    edges = flagged.filter(F.col("_head") | F.col("_tail")).select(entity, "_pid", "_local", "_head", *sources)
+    edge_w = Window.partitionBy(entity).orderBy("_pid", "_local")
+    repaired = edges.select(
+        "_pid", "_local", "_head", *[F.lag(c, k).over(edge_w).alias(f"_r_{name}") for name, (c, k) in lags.items()]
+    ).filter("_head").withColumn("_head", F.lit(True))
+    out = local.join(repaired, ["_pid", "_local"], "left")
+    head = F.coalesce(F.col("_head"), F.lit(False))
+    return out.select(
+        *df.columns,
+        *[F.when(head, F.col(f"_r_{name}")).otherwise(F.col(name)).alias(name) for name in lags],
+    )

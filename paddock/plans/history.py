@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import history as h
+from paddock.operators.ordering import with_ordinal
 from paddock.plans.cleaning import clean_races, clean_runners
+from paddock.sources import tables as t
 
 # Pre-race runner and race columns that become features and are lagged.
 PRE_RACE = [
@@ -29,32 +31,40 @@ ONE_HOT_SOURCES = ["weather", "where_racecourse", "ground_type", "is_left_right_
 MAX_VOCABULARY = 10_000
 
 
+def hot_horses(spark: SparkSession, root: str) -> DataFrame | None:
+    """Horses with more raw runner rows than any career could hold, or None (one id-column scan)."""
+    return h.hot_entities(t.raw_runners(spark, root).select("horse_id"))
+
+
 def runners_with_history(spark: SparkSession, root: str) -> DataFrame:
     """Clean runners with days since the previous start and the three same-connection flags."""
+    hot = hot_horses(spark, root)
     runners = clean_runners(spark, root)
-    return h.same_as_previous(h.days_since_previous(runners), h.CONNECTIONS)
+    return h.same_as_previous(h.days_since_previous(runners, hot=hot), h.CONNECTIONS, hot=hot)
 
 
 def days_since_previous(spark: SparkSession, root: str) -> DataFrame:
-    return h.days_since_previous(clean_runners(spark, root)).select(
+    return h.days_since_previous(clean_runners(spark, root), hot=hot_horses(spark, root)).select(
         "race_id", "horse_number", "horse_id", "pre_date_diff"
     )
 
 
 def same_connections(spark: SparkSession, root: str) -> DataFrame:
-    return h.same_as_previous(clean_runners(spark, root), h.CONNECTIONS).select(
+    return h.same_as_previous(clean_runners(spark, root), h.CONNECTIONS, hot=hot_horses(spark, root)).select(
         "race_id", "horse_number", *h.CONNECTIONS
     )
 
 
 def previous_finishes(spark: SparkSession, root: str) -> DataFrame:
     """rank, odds, popular and last_time of each of the last five starts."""
-    runners = clean_runners(spark, root)
-    return runners.select("race_id", "horse_number", *h.lag_columns(["rank", "odds", "popular", "last_time"]))
+    specs = h.lag_specs(["rank", "odds", "popular", "last_time"])
+    lagged = h.add_lags(clean_runners(spark, root), specs, hot=hot_horses(spark, root))
+    return lagged.select("race_id", "horse_number", *specs)
 
 
 def lag_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return clean_runners(spark, root).select("race_id", "horse_number", *h.interval_columns())
+    lagged = h.add_lags(clean_runners(spark, root), h.interval_specs(), hot=hot_horses(spark, root))
+    return lagged.select("race_id", "horse_number", *h.interval_columns())
 
 
 def race_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -62,20 +72,23 @@ def race_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cold_start_races(spark: SparkSession, root: str) -> DataFrame:
-    return h.cold_start_races(clean_runners(spark, root))
+    return h.cold_start_races(clean_runners(spark, root), hot=hot_horses(spark, root))
 
 
 def horse_starts(spark: SparkSession, root: str, horse_ids: list[str] | None = None) -> DataFrame:
     """Full start history of the given horses with a 1-based start number.
 
-    Without ``horse_ids`` every horse is returned.  The id filter is applied before the window;
-    it is on the window's partition key, so Catalyst pushes it down to the scan.
+    Without ``horse_ids`` every horse is returned.  The id filter is applied first, so it reaches
+    the scan.  Start numbers come from the ranged ordinal, which also splits a horse with
+    an unbounded number of rows over many tasks.
     """
     runners = clean_runners(spark, root)
     if horse_ids is not None:
         runners = runners.filter(F.col("horse_id").isin(list(horse_ids)))
-    seq = F.row_number().over(h.history_window()).cast("int")
-    return runners.select("horse_id", seq.alias("seq"), "race_id", "date", "rank", "odds", "rider_id")
+    numbered = with_ordinal(runners, h.HISTORY_ORDER, ["horse_id"], "_seq")
+    return numbered.select(
+        "horse_id", (F.col("_seq") + 1).cast("int").alias("seq"), "race_id", "date", "rank", "odds", "rider_id"
+    )
 
 
 def one_hot_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -131,18 +144,19 @@ def build_features(spark: SparkSession, root: str, vocab_rows: list | None = Non
         "race_id", "ground_status", "total_horse_number", "is_obstacle", "weather_rain", "weather_snow",
         *ONE_HOT_SOURCES,
     )
+    hot = hot_horses(spark, root)
     runners = clean_runners(spark, root).join(race_cols, "race_id")
-    runners = h.same_as_previous(h.days_since_previous(runners), h.CONNECTIONS)
+    runners = h.same_as_previous(h.days_since_previous(runners, hot=hot), h.CONNECTIONS, hot=hot)
     onehot = one_hot_columns(vocab_rows)
     onehot_names = list(onehot)
-    wide = runners.select("*", *[col.alias(name) for name, col in onehot.items()])
+    wide = runners.select("*", *[col.alias(name) for name, col in onehot.items()], F.lit(1).alias("_one"))
     lagged_cols = PRE_RACE + onehot_names + OUTCOMES
-    w = h.history_window()
-    first = (F.row_number().over(w) == 1).cast("int").alias("is_debut")
-    features = wide.select(
+    specs = h.lag_specs(lagged_cols)
+    lagged = h.add_lags(wide, {**specs, **h.interval_specs(), **h.debut_spec()}, hot=hot)
+    features = lagged.select(
         "race_id", "date", "horse_number", "horse_id",
         *SEX, *[c for c in PRE_RACE if c != "horse_number"], *onehot_names, "rank",
-        *h.lag_columns(lagged_cols), *h.interval_columns(), first,
+        *specs, *h.interval_columns(), h.debut_flag().alias("is_debut"),
     )
     features = h.add_labels(features).drop("rank")
     warm = h.drop_cold_start(features).drop("is_debut", "horse_id")
@@ -158,12 +172,10 @@ def feature_columns(features: DataFrame) -> list[str]:
 def best_previous_finish_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """Back the runner with the best previous finish (lowest rank_1, ties to the lowest
     horse_number) in every warm race; count races, wins and places."""
-    runners = clean_runners(spark, root)
-    w = h.history_window()
-    hist = h.add_labels(runners).select(
-        "race_id", "horse_number", "is_tansyo", "is_hukusyo",
-        F.lag("rank", 1).over(w).alias("rank_1"),
-        (F.row_number().over(w) == 1).cast("int").alias("is_debut"),
+    runners = h.add_labels(clean_runners(spark, root)).withColumn("_one", F.lit(1))
+    lagged = h.add_lags(runners, {"rank_1": ("rank", 1), **h.debut_spec()}, hot=hot_horses(spark, root))
+    hist = lagged.select(
+        "race_id", "horse_number", "is_tansyo", "is_hukusyo", "rank_1", h.debut_flag().alias("is_debut"),
     )
     warm = h.drop_cold_start(hist)
     order = F.struct(F.col("rank_1").isNull(), F.col("rank_1"), F.col("horse_number"))

@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 from paddock.operators import history as h
 from paddock.operators.ordering import with_ordinal
 from paddock.plans.cleaning import clean_runners
+from paddock.plans.history import hot_horses
 
 MODEL_ORDER = ["date", "race_id", "horse_number"]
 SCALED_COLUMNS = ["age", "burden_weight", "horse_weight", "horse_weight_dif", "distance", "pre_date_diff"]
 
 
-def warm_rows(runners: DataFrame) -> DataFrame:
+def warm_rows(runners: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Runner rows of races where every runner has an earlier start (history computed first)."""
-    return h.drop_cold_start(h.with_debut_flag(runners)).drop("is_debut")
+    return h.drop_cold_start(h.with_debut_flag(runners, hot=hot)).drop("is_debut")
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Warm clean runners with days since the previous start and a global ordinal."""
-    runners = h.days_since_previous(clean_runners(spark, root))
-    return with_ordinal(warm_rows(runners), MODEL_ORDER)
+    hot = hot_horses(spark, root)
+    runners = h.days_since_previous(clean_runners(spark, root), hot=hot)
+    return with_ordinal(warm_rows(runners, hot), MODEL_ORDER)
 
 
 def _count(df: DataFrame):

@@ -36,11 +36,10 @@ def brute_history(pdf: pd.DataFrame) -> dict:
 def test_lags_gaps_and_sameness_match_brute_force(runners):
     df, pdf = runners
     want = brute_history(pdf)
-    w = h.history_window()
-    got = df.select(
-        "race_id", "horse_number", h.whole_days(F.lag("date", 1).over(w), F.col("date")).alias("gap"),
-        *h.interval_columns(), *h.lag_columns(["rank"]),
-        F.coalesce((F.col("rider_id") == F.lag("rider_id", 1).over(w)).cast("int"), F.lit(0)).alias("same"),
+    lagged = h.add_lags(df, {**h.interval_specs(), **h.lag_specs(["rank"])})
+    lagged = h.same_as_previous(h.days_since_previous(lagged), {"same": "rider_id"})
+    got = lagged.select(
+        "race_id", "horse_number", F.col("pre_date_diff").alias("gap"), *h.interval_columns(), *h.lag_specs(["rank"]), "same",
     ).collect()
     assert len(got) == len(want)
     for r in got:
@@ -57,8 +56,8 @@ def test_a_later_start_never_changes_earlier_lags(runners):
     cols = ["race_id", "horse_number", *[f"rank_{k}" for k in range(1, 6)]]
     # Starts without a date order first, so they belong to the earlier part.
     earlier = (F.col("date") < last) | F.col("date").isNull()
-    full = df.select("race_id", "horse_number", "date", *h.lag_columns(["rank"])).filter(earlier)
-    cut = df.filter(earlier).select("race_id", "horse_number", *h.lag_columns(["rank"]))
+    full = h.add_lags(df, h.lag_specs(["rank"])).filter(earlier)
+    cut = h.add_lags(df.filter(earlier), h.lag_specs(["rank"]))
     assert sorted(map(tuple, full.select(*cols).collect())) == sorted(map(tuple, cut.select(*cols).collect()))
 
 
@@ -71,3 +70,24 @@ def test_feature_rows_hold_no_race_with_a_debutant(spark, small):
     numeric = [c for c, t in feats.dtypes if c not in ("race_id", "date")]
     nulls = feats.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in numeric]).first()
     assert all(v == 0 for v in nulls)
+
+
+def test_hot_entities_are_lagged_by_ranges_with_the_same_result(spark):
+    # Made-up starts: one horse holds most rows, so it spans several ranges; ties in date are
+    # broken by race and horse number as in real history.
+    import random
+
+    rnd = random.Random(4)
+    rows = []
+    for i in range(400):
+        horse = "H0" if i % 5 else f"H{i % 7 + 1}"
+        rows.append((f"r{i // 3:05d}", i % 3 + 1, horse, 1000 + i // 4, rnd.choice([None, 1, 2, 3, 9])))
+    df = spark.createDataFrame(rows, "race_id string, horse_number int, horse_id string, date int, rank int")
+    specs = {**h.lag_specs(["rank"]), "d_1": ("date", 1), "d_3": ("date", 3)}
+    order = ["date", "race_id", "horse_number"]
+    plain = h.add_lags(df, specs, order=order)
+    hot = h.hot_entities(df, threshold=50)
+    assert hot is not None and [r.horse_id for r in hot.collect()] == ["H0"]
+    split = h.add_lags(df, specs, order=order, hot=hot)
+    cols = ["race_id", "horse_number", *specs]
+    assert sorted(map(tuple, split.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
