@@ -34,14 +34,13 @@ def one_row_per_key(df: DataFrame, keys: list[str], cluster_by: str | None = Non
     """One row per key: exact repeats collapse, and of rows that differ under the same key the
     greatest by all remaining columns is kept, so the choice never depends on row order.
 
-    ``cluster_by`` (a key column) hash-partitions first on that column alone; the aggregate then
-    needs no exchange of its own and its output stays clustered for a later join on that column.
+    The aggregate combines map-side: copies of one row, however many, shrink to one partial row
+    per task before the shuffle.  ``cluster_by`` is accepted for callers that name the column a
+    later join uses; the shuffle stays on the full key so that hot keys are combined first.
     """
     others = [c for c in df.columns if c not in keys]
-    if cluster_by is not None:
-        df = df.repartition(cluster_by)
     if not others:
-        return df.groupBy(*keys).agg()
+        return df.select(*keys).distinct()
     return df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row")).select(*keys, "_row.*")
 
 

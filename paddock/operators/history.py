@@ -136,8 +136,8 @@ def cold_start_races(df: DataFrame, group: str = "race_id", entity: str = "horse
 def drop_cold_start(df: DataFrame, debut_col: str = "is_debut", group: str = "race_id") -> DataFrame:
     """Drops every race in which any row has ``debut_col`` = 1, keeping no row of it.
 
-    A per-race ``max`` window instead of an anti-join: one exchange on race_id, no second
-    scan of the input.
+    The cold races come from an aggregate that combines map-side and are removed with an
+    anti-join, so a race key holding any number of rows never lands whole in one task.
     """
-    any_debut = F.max(debut_col).over(Window.partitionBy(group))
-    return df.withColumn("_cold", any_debut).filter(F.col("_cold") == 0).drop("_cold")
+    cold = df.filter(F.col(debut_col) == 1).select(group).distinct()
+    return df.join(cold, group, "left_anti")
