@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators import clean as c
 from paddock.operators import history as h
 from paddock.operators.ordering import with_ordinal
 from paddock.plans.cleaning import clean_races, clean_runners
@@ -136,8 +137,12 @@ def build_features(spark: SparkSession, root: str, vocab_rows: list | None = Non
 
     Lags are taken over all starts, cold-start races included; those races are dropped only after,
     and every remaining gap becomes 0.
+
+    The clean race and runner tables are each computed once and checkpointed to the shared
+    folder: every later branch (vocabulary, race columns, history, fills) reads them instead of
+    re-deriving them from the raw text, and a lost executor never replays the cleaning.
     """
-    races = clean_races(spark, root)
+    races = clean_races(spark, root).checkpoint(eager=True)
     if vocab_rows is None:
         vocab_rows = collect_vocabulary(vocabulary(races))
     race_cols = races.select(
@@ -145,7 +150,8 @@ def build_features(spark: SparkSession, root: str, vocab_rows: list | None = Non
         *ONE_HOT_SOURCES,
     )
     hot = hot_horses(spark, root)
-    runners = clean_runners(spark, root).join(race_cols, "race_id")
+    cleaned = c.clean_runners(t.raw_runners(spark, root), races).checkpoint(eager=True)
+    runners = cleaned.join(race_cols, "race_id")
     runners = h.same_as_previous(h.days_since_previous(runners, hot=hot), h.CONNECTIONS, hot=hot)
     onehot = one_hot_columns(vocab_rows)
     onehot_names = list(onehot)
