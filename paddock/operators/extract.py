@@ -82,7 +82,11 @@ def cells_of(row: Column) -> Column:
 
 def header_fields(html: Column) -> Column:
     """struct of the nine header texts, NULL when the page has no data_intro element."""
-    intro = _first(html, INTRO)
+    return header_from(_first(html, INTRO))
+
+
+def header_from(intro: Column) -> Column:
+    """The nine header texts from the data_intro element's content."""
     course = text_of(_first(intro, r"(?s)<p(?:\s[^>]*)?>(.*?)</p>"))
     parts = F.split(course, F.lit(f"{NBSP}/{NBSP}"))
     small = text_of(_first(intro, r'(?s)<p[^>]*class="smalltxt"[^>]*>(.*?)</p>'))
@@ -130,7 +134,11 @@ def result_rows(html: Column) -> Column:
 def podium_fields(html: Column) -> Column:
     """struct of field size and the first three rows' frame and horse numbers; NULL when the page
     lacks the result table or three data rows."""
-    rows = result_rows(html)
+    return podium_from(result_rows(html))
+
+
+def podium_from(rows: Column) -> Column:
+    """Field size and the first three rows' numbers from the result table's row contents."""
 
     def cell(i: int, j: int) -> Column:
         return text_of(F.get(cells_of(F.get(rows, i)), j))
@@ -148,7 +156,11 @@ def podium_fields(html: Column) -> Column:
 
 def runner_cells(html: Column) -> Column:
     """Cell arrays of the data rows (after the header), in page order."""
-    rows = result_rows(html)
+    return cells_from(result_rows(html))
+
+
+def cells_from(rows: Column) -> Column:
+    """Cell arrays of the data rows from the result table's row contents."""
     return F.transform(F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0))), cells_of)
 
 
@@ -179,7 +191,11 @@ def result_table_complete(html: Column) -> Column:
 
 def payout_rows(html: Column) -> Column:
     """array<struct<label, amounts>> over the rows of all pay_table_01 tables."""
-    tables = _all(html, PAY_TABLE)
+    return payout_rows_from(_all(html, PAY_TABLE))
+
+
+def payout_rows_from(tables: Column) -> Column:
+    """Labelled amount rows from the contents of the pay_table_01 tables."""
     rows = F.flatten(F.transform(tables, lambda t: _all(t, ROW)))
 
     def one(row: Column) -> Column:
@@ -202,13 +218,18 @@ def _label_is(label: str):
 def payout_fields(html: Column) -> Column:
     """struct of the twelve payout texts matched by row label; '0' for a missing row or piece;
     NULL when the page has fewer than two payout tables."""
-    pays = payout_rows(html)
+    return payouts_from(_all(html, PAY_TABLE))
+
+
+def payouts_from(tables: Column) -> Column:
+    """The twelve payout texts from the contents of the pay_table_01 tables."""
+    pays = payout_rows_from(tables)
     fields = []
     for label, cols in PAYOUT_LABELS.items():
         amounts = F.get(F.filter(pays, _label_is(label)), 0)["amounts"]
         for i, name in enumerate(cols):
             fields.append(F.coalesce(F.get(amounts, i), F.lit("0")).alias(name))
-    return F.when(F.size(_all(html, PAY_TABLE)) >= 2, F.struct(*fields))
+    return F.when(F.size(tables) >= 2, F.struct(*fields))
 
 
 def pay_tables_complete(html: Column) -> Column:
@@ -230,14 +251,24 @@ def parse_check(html: Column) -> Column:
 
 def parse_pages(pages: DataFrame, html: str = "html") -> DataFrame:
     """Each page with its header, podium and payout structs and the cell arrays of its result
-    rows, computed once so that race and runner tables can be cut from one pass."""
+    rows, computed once so that race and runner tables can be cut from one pass.
+
+    The page is scanned once per section (intro, result rows, payout tables) in a first
+    projection; the fields are read from those sections in a second.  Spark does not fold an
+    expensive expression into several uses, so each section's regex runs once per page.
+    """
     h = F.col(html)
-    return pages.select(
-        *[c for c in pages.columns if c != html],
-        header_fields(h).alias("header"),
-        podium_fields(h).alias("podium"),
-        payout_fields(h).alias("payouts"),
-        runner_cells(h).alias("cells"),
+    others = [c for c in pages.columns if c != html]
+    sections = pages.select(
+        *others, _first(h, INTRO).alias("_intro"), result_rows(h).alias("_rows"), _all(h, PAY_TABLE).alias("_pays"),
+    )
+    rows = F.col("_rows")
+    return sections.select(
+        *others,
+        header_from(F.col("_intro")).alias("header"),
+        podium_from(rows).alias("podium"),
+        payouts_from(F.col("_pays")).alias("payouts"),
+        cells_from(rows).alias("cells"),
     )
 
 

@@ -128,16 +128,35 @@ def _write_year_partitions(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
 
 
+PAGES_PER_COMMIT = 1_000_000
+
+
+def commit_groups(year_pages: list[tuple[int, int]], pages_per_commit: int) -> list[list[int]]:
+    """Consecutive years packed into commits of about ``pages_per_commit`` pages; a year is never
+    split, so a year larger than the target is a commit of its own."""
+    groups, current, size = [], [], 0
+    for year, n in sorted(year_pages):
+        if current and size + n > pages_per_commit:
+            groups.append(current)
+            current, size = [], 0
+        current.append(year)
+        size += n
+    if current:
+        groups.append(current)
+    return groups
+
+
 def extract_pages_to_raw(spark: SparkSession, root: str, out: str | None = None,
-                         stop_after: int | None = None) -> DataFrame:
+                         stop_after: int | None = None, pages_per_commit: int = PAGES_PER_COMMIT) -> DataFrame:
     """Parses every current page once into raw race and runner tables partitioned by year.
 
-    Work is committed one page year at a time: the year's raw races, raw runners and quarantined
-    error pages are written with dynamic partition overwrite (only that year is replaced), then
-    the year's status rows are written to the commit log.  A restart skips every year whose
-    current pages are all in the log, so committed pages are not parsed again, and a year that
-    stopped half-way is simply written again whole.  ``stop_after`` ends the run after that many
-    year commits (used to exercise a restart).  Returns the status table of the current pages.
+    Work is committed in groups of whole page years of about ``pages_per_commit`` pages: the
+    group's raw races, raw runners and quarantined error pages are written with dynamic partition
+    overwrite (only those years are replaced), then the group's status rows are written to the
+    commit log.  A restart skips every year whose current pages are all in the log, so committed
+    pages are not parsed again, and a group that stopped half-way is written again whole.
+    ``stop_after`` ends the run after that many commits (used to exercise a restart).  Returns
+    the status table of the current pages.
     """
     path = _out(spark, out, "raw")
     log = f"{path}/_committed"
@@ -148,15 +167,16 @@ def extract_pages_to_raw(spark: SparkSession, root: str, out: str | None = None,
     keys = current.select("race_id", "fetch_id", "year")
     if _exists(spark, log):
         done = spark.read.parquet(log).select("race_id", "fetch_id")
-        todo_years = keys.join(done, ["race_id", "fetch_id"], "left_anti").select("year").distinct()
+        todo = keys.join(done, ["race_id", "fetch_id"], "left_anti").select("year").distinct()
+        todo = keys.join(todo, "year", "left_semi")
     else:
-        todo_years = keys.select("year").distinct()
+        todo = keys
     # One row per calendar year of races: a bounded list that drives the commit loop.
-    years = sorted(r["year"] for r in todo_years.collect())
-    for i, year in enumerate(years):
+    year_pages = [(r["year"], r["n"]) for r in todo.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()]
+    for i, years in enumerate(commit_groups(year_pages, pages_per_commit)):
         if stop_after is not None and i >= stop_after:
             break
-        parsed = x.parse_pages(current.filter(F.col("year") == year)).checkpoint(eager=True)
+        parsed = x.parse_pages(current.filter(F.col("year").isin(years))).checkpoint(eager=True)
         races, runners, status = raw_tables(parsed)
         _write_year_partitions(races, f"{path}/raw_races")
         _write_year_partitions(runners, f"{path}/raw_runners")
@@ -167,14 +187,25 @@ def extract_pages_to_raw(spark: SparkSession, root: str, out: str | None = None,
     return committed.join(keys.select("race_id", "fetch_id"), ["race_id", "fetch_id"], "left_semi").select(*STATUS_COLUMNS)
 
 
-def resume_extraction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def resume_extraction(spark: SparkSession, root: str, out: str | None = None,
+                      pages_per_commit: int | None = None) -> DataFrame:
     """Runs the extraction job, stops it after its first commit, and starts it again to the end.
 
-    The returned status table (and the written tables) equal one uninterrupted run's.
+    The returned status table (and the written tables) equal one uninterrupted run's.  Without
+    ``pages_per_commit`` the commits are sized so that the first run stops about half-way.
     """
     path = _out(spark, out, "raw-resumed")
-    extract_pages_to_raw(spark, root, path, stop_after=1)
-    return extract_pages_to_raw(spark, root, path)
+    if pages_per_commit is None:
+        n = current_page_count(spark, root)
+        pages_per_commit = max(1, n // 2)
+    extract_pages_to_raw(spark, root, path, stop_after=1, pages_per_commit=pages_per_commit)
+    return extract_pages_to_raw(spark, root, path, pages_per_commit=pages_per_commit)
+
+
+def current_page_count(spark: SparkSession, root: str) -> int:
+    """Races with a stored page: an estimate of the current pages for sizing commits, from the
+    race id column alone."""
+    return t.result_pages(spark, root).select("race_id").distinct().count()
 
 
 def pages_to_raw(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
