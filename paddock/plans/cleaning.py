@@ -143,3 +143,45 @@ SELECT DISTINCT race_id,
   TRY_CAST(replace(rentan3, ',', '') AS BIGINT) AS rentan3
 FROM raw_races
 """
+
+# DuckDB SQL stating what course_fields returns on tables whose repeated race rows are exact
+# copies: jump flag, first surface token, first direction token and the distance before 'm'.
+COURSE_FIELDS_SQL = """
+SELECT DISTINCT race_id,
+  CASE WHEN race_course IS NULL THEN NULL ELSE CAST(contains(race_course, '障') AS INTEGER) END AS is_obstacle,
+  NULLIF(regexp_extract(race_course, '[ダ芝]'), '') AS ground_type,
+  NULLIF(regexp_extract(race_course, '左|右|直線'), '') AS is_left_right_straight,
+  TRY_CAST(regexp_extract(race_course, '(\\d+)m', 1) AS INTEGER) AS distance
+FROM raw_races
+"""
+
+# DuckDB SQL stating what weather_fields returns (exact-copy repeats): the weather word and the
+# rain and snow levels (light 1, heavy 2, else 0).
+WEATHER_FIELDS_SQL = """
+WITH w AS (SELECT DISTINCT race_id, trim(weather, '天候 :') AS weather FROM raw_races)
+SELECT race_id, weather,
+  CASE WHEN contains(coalesce(weather, ''), '小雨') THEN 1 WHEN contains(coalesce(weather, ''), '雨') THEN 2 ELSE 0 END
+    AS weather_rain,
+  CASE WHEN contains(coalesce(weather, ''), '小雪') THEN 1 WHEN contains(coalesce(weather, ''), '雪') THEN 2 ELSE 0 END
+    AS weather_snow
+FROM w
+"""
+
+# DuckDB SQL stating what going_codes returns (exact-copy repeats): the code of the first token
+# found in the source's order.
+GOING_CODES_SQL = """
+SELECT DISTINCT race_id,
+  CASE WHEN contains(ground_status, '稍重') THEN 4 WHEN contains(ground_status, '重') THEN 3
+       WHEN contains(ground_status, '不良') THEN 2 WHEN contains(ground_status, '良') THEN 1 END AS ground_status
+FROM raw_races
+"""
+
+# DuckDB SQL stating what venue_names returns (exact-copy repeats): the meeting text's venue and
+# its code from the venue list.
+VENUE_NAMES_SQL = """
+WITH named AS (
+  SELECT DISTINCT race_id, regexp_replace(where_racecourse, '^(\\d+)回(.*?)(\\d+)日目$', '\\2') AS venue FROM raw_races
+)
+SELECT n.race_id, n.venue, v.venue_code
+FROM named n LEFT JOIN venues v ON v.venue_name = n.venue
+"""
