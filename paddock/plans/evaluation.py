@@ -117,3 +117,26 @@ SELECT race_id, horse_number,
   0.5 * (predict_is_tansyo * 100.0) + 0.5 * (predict_is_hukusyo * 100.0) AS blend
 FROM (SELECT DISTINCT race_id, horse_number, predict_is_tansyo, predict_is_hukusyo FROM runner_scores)
 """
+
+# DuckDB SQL stating what blend_histogram returns: ten equal-width bins of the blend over its
+# observed range, left-closed with the last bin closed (a value's bin is 1 plus the inner edges
+# lo + i * w at or below it), empty bins counted as 0.
+BLEND_HISTOGRAM_SQL = """
+WITH s AS (SELECT DISTINCT race_id, horse_number, predict_is_tansyo, predict_is_hukusyo FROM runner_scores),
+b AS (SELECT 0.5 * (predict_is_tansyo * 100.0) + 0.5 * (predict_is_hukusyo * 100.0) AS x FROM s),
+r AS (SELECT min(x) AS lo, (max(x) - min(x)) / 10.0 AS w FROM b WHERE x IS NOT NULL),
+ranged AS (
+  SELECT x, min(x) OVER () AS lo, (max(x) OVER () - min(x) OVER ()) / 10.0 AS w FROM b WHERE x IS NOT NULL
+),
+binned AS (
+  SELECT CASE WHEN w = 0 THEN 1
+    ELSE 1 + list_sum(list_transform(range(1, 10), lambda i: CAST(x >= lo + CAST(i AS DOUBLE) * w AS INTEGER))) END AS bin
+  FROM ranged
+),
+counts AS (SELECT bin, COUNT(*) AS n FROM binned GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin,
+  (SELECT lo FROM r) + CAST(g.bin - 1 AS DOUBLE) * (SELECT w FROM r) AS lo,
+  (SELECT lo FROM r) + CAST(g.bin AS DOUBLE) * (SELECT w FROM r) AS hi,
+  coalesce(c.n, 0) AS n
+FROM (SELECT unnest(range(1, 11)) AS bin) g LEFT JOIN counts c ON c.bin = g.bin
+"""
