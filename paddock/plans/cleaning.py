@@ -185,3 +185,38 @@ WITH named AS (
 SELECT n.race_id, n.venue, v.venue_code
 FROM named n LEFT JOIN venues v ON v.venue_name = n.venue
 """
+
+# DuckDB SQL stating what orphan_runners returns: per race_id of raw_runners missing from
+# raw_races, its raw rows (repeats included) and distinct horse numbers.
+ORPHAN_RUNNERS_SQL = """
+SELECT race_id, COUNT(*) AS n_rows, COUNT(DISTINCT horse_number) AS n_distinct
+FROM raw_runners r
+WHERE NOT EXISTS (SELECT 1 FROM raw_races x WHERE x.race_id = r.race_id)
+GROUP BY race_id
+"""
+
+# DuckDB SQL stating what finish_status returns on tables whose repeated runner rows are exact
+# copies: starters only, the rank without its marks (DNF as 20) and the demotion flag.
+FINISH_STATUS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM raw_runners),
+s AS (
+  SELECT race_id, TRY_CAST(horse_number AS INTEGER) AS horse_number, rank,
+    replace(replace(rank, '(降)', ''), '(再)', '') AS bare
+  FROM d WHERE rank IS NULL OR rank NOT IN ('取', '除', '失')
+)
+SELECT race_id, horse_number,
+  CASE WHEN bare = '中' THEN 20 ELSE TRY_CAST(bare AS INTEGER) END AS rank,
+  CAST(contains(rank, '(降)') AS INTEGER) AS is_down
+FROM s
+"""
+
+# DuckDB SQL stating what sex_age returns on tables whose repeated runner rows are exact copies.
+SEX_AGE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM raw_runners)
+SELECT race_id, TRY_CAST(horse_number AS INTEGER) AS horse_number,
+  CAST(contains(sex_and_age, 'セ') AS INTEGER) AS is_senba,
+  CAST(contains(sex_and_age, '牝') AS INTEGER) AS is_mesu,
+  CAST(contains(sex_and_age, '牡') AS INTEGER) AS is_osu,
+  TRY_CAST(translate(sex_and_age, 'セ牝牡', '') AS INTEGER) AS age
+FROM d
+"""
