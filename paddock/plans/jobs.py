@@ -67,10 +67,11 @@ def backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFram
     """Settles the top pick of every flat, settleable scored race and reports each strategy.
 
     Writes the bet ledger (keyed by race_id), the six running profit curves and the calibration
-    table under ``out``; the ledger is written once and the other outputs read it back.
+    table under ``out``; the scored runners are checkpointed once (the ledger and calibration
+    both start from them), and the ledger is written once and read back by the other outputs.
     """
     path = _out(spark, out, "backtest")
-    scored = evaluation.scored_runners(spark, root, flat_only=True)
+    scored = evaluation.scored_runners(spark, root, flat_only=True).checkpoint(eager=True)
     outcomes = e.score_outcomes(scored)
     settleable = e.settleable_races(scored)
     e.top_picks(outcomes, settleable).write.mode("overwrite").parquet(f"{path}/ledger")
