@@ -9,9 +9,7 @@ folder, so every executor and a restarted driver see the same files.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,22 +69,14 @@ def work_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Makes ``paddock`` importable in the Python workers of this context, once per context.
 
-    The package's sources are zipped on the driver and added with ``addPyFile`` (what
-    ``--py-files`` does at submit time), so pandas UDFs defined in the package unpickle on any
-    executor.  Deployments that install the package on every node may skip this.
+    The package folder is added with ``addFile(recursive=True)``; Spark copies it to every
+    executor's file root, which Python workers put on their import path, so pandas UDFs defined
+    in the package unpickle anywhere.  Deployments that install the package on every node may
+    skip this.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    here = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.dirname(here)
-    archive = os.path.join(tempfile.mkdtemp(prefix="paddock-lib-"), "paddock.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(here):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(archive)
+    sc.addFile(os.path.dirname(os.path.abspath(__file__)), recursive=True)
     _SHIPPED.add(key)
