@@ -152,10 +152,38 @@ def extract_batch(batch: DataFrame, existing: DataFrame | None) -> tuple[DataFra
     return status, races, runners, parsed
 
 
-def current_status(status_versions: DataFrame) -> DataFrame:
-    """One status row per race: its stored version with the latest page key."""
-    w = status_versions.groupBy("race_id").agg(F.max_by(F.struct(*STATUS_COLUMNS[1:]), page_key()).alias("_s"))
-    return w.select("race_id", *[F.col(f"_s.{c}").alias(c) for c in STATUS_COLUMNS[1:]])
+def current_status(status_versions: DataFrame, with_key: bool = False) -> DataFrame:
+    """One status row per race: its stored version with the latest page key (and, with
+    ``with_key``, that version's ``fetched_at``)."""
+    cols = [*STATUS_COLUMNS[1:], *(["fetched_at"] if with_key else [])]
+    w = status_versions.groupBy("race_id").agg(F.max_by(F.struct(*cols), page_key()).alias("_s"))
+    return w.select("race_id", *[F.col(f"_s.{c}").alias(c) for c in cols])
+
+
+def _snapshot_ids(spark: SparkSession, base: str) -> list[int]:
+    """Batch ids of the compacted snapshots under ``base`` (folders ``upto=<id>``)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto=") and n.split("=", 1)[1].isdigit())
+
+
+def status_view(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The status rows that decide each race's current page: the newest compacted snapshot taken
+    before batch ``before`` plus every version written after it, so a long-running stream reads
+    a bounded number of version folders."""
+    versions = _read_versions(spark, f"{path}/status", before)
+    ids = [i for i in _snapshot_ids(spark, f"{path}/status_compact") if before is None or i < before]
+    if not ids:
+        return versions
+    last = ids[-1]
+    snapshot = spark.read.parquet(f"{path}/status_compact/upto={last}").withColumn("batch", F.lit(last))
+    if versions is None:
+        return snapshot
+    return snapshot.unionByName(versions.filter(F.col("batch") > last))
 
 
 def current_rows(rows: DataFrame, status: DataFrame) -> DataFrame:
@@ -163,20 +191,26 @@ def current_rows(rows: DataFrame, status: DataFrame) -> DataFrame:
     return rows.join(status.select("race_id", "fetch_id"), ["race_id", "fetch_id"], "left_semi")
 
 
+COMPACT_EVERY = 50
+
+
 def stream_extract_pages(spark: SparkSession, root: str, out: str | None = None,
-                         max_files_per_trigger: int | None = 1, source: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = 1, source: str | None = None,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Extracts raw race and runner rows as pages arrive, keeping each race's latest usable page.
 
     Each micro-batch parses only its pages that beat every stored version of their race and
     writes their status, raw race and raw runner rows to its own batch folder.  Raw rows are read
-    back through :func:`current_rows`, which keeps one page per race.  Returns one status row per
-    race, equal to the whole-table extraction job's once every page has arrived.
+    back through :func:`current_rows`, which keeps one page per race.  Every ``compact_every``
+    batches the current status of every race is written as a snapshot, and later batches read
+    that snapshot instead of all earlier versions.  Returns one status row per race, equal to
+    the whole-table extraction job's once every page has arrived.
     """
     path = out.rstrip("/") if out else work_path(spark, "stream_extract")
     stream = page_stream(spark, source or t.table_path(root, "result_pages"), max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        existing = _read_versions(spark, f"{path}/status", before=batch_id)
+        existing = status_view(spark, path, before=batch_id)
         status, races, runners, parsed = extract_batch(batch, existing)
         try:
             status.write.mode("overwrite").parquet(_batch_path(f"{path}/status", batch_id))
@@ -184,17 +218,20 @@ def stream_extract_pages(spark: SparkSession, root: str, out: str | None = None,
             runners.write.mode("overwrite").parquet(_batch_path(f"{path}/raw_runners", batch_id))
         finally:
             parsed.unpersist()
+        if batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = current_status(status_view(spark, path, before=batch_id + 1), with_key=True)
+            snapshot.write.mode("overwrite").parquet(f"{path}/status_compact/upto={batch_id}")
 
     _run(stream.writeStream.foreachBatch(write), f"{path}/_checkpoint")
-    versions = _read_versions(spark, f"{path}/status")
-    if versions is None:
+    view = status_view(spark, path)
+    if view is None:
         return spark.createDataFrame([], "race_id string, fetch_id bigint, year int, status string, n_runners int, error string")
-    return current_status(versions).select(*STATUS_COLUMNS)
+    return current_status(view).select(*STATUS_COLUMNS)
 
 
 def stored_raw_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(raw races, raw runners) of the current pages written by :func:`stream_extract_pages`."""
-    status = current_status(spark.read.parquet(f"{path}/status"))
+    status = current_status(status_view(spark, path))
     races = current_rows(spark.read.parquet(f"{path}/raw_races"), status)
     runners = current_rows(spark.read.parquet(f"{path}/raw_runners"), status)
     return races.drop("fetched_at", "batch"), runners.drop("fetched_at", "batch")

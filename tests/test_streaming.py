@@ -80,3 +80,16 @@ def test_arrival_counts_in_micro_batches_match_sql(spark, small, tmp_path):
     con.execute(f"CREATE VIEW result_pages AS SELECT * FROM read_parquet('{small}/result_pages.parquet')")
     want = sorted((r[0], r[1], str(r[2]), r[3], r[4], r[5]) for r in con.execute(streams.PAGE_ARRIVALS_SQL).fetchall())
     assert sorted((r[0], r[1], str(r[2]), r[3], r[4], r[5]) for r in got.collect()) == want
+
+
+def test_compacted_status_gives_the_same_result(spark, small, tmp_path, batch_status):
+    parts = split_pages(spark, small, str(tmp_path / "parts"), 7)
+    land(parts[:4], str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    streams.stream_extract_pages(spark, small, out=out, source=str(tmp_path / "in"), compact_every=2)
+    land(parts, str(tmp_path / "in"))
+    got = streams.stream_extract_pages(spark, small, out=out, source=str(tmp_path / "in"), compact_every=2)
+    assert status_rows(got) == batch_status
+    assert streams._snapshot_ids(spark, f"{out}/status_compact") == [2, 4, 6]
+    races, _ = streams.stored_raw_tables(spark, out)
+    assert races.count() == races.select("race_id").distinct().count()
