@@ -77,3 +77,28 @@ def test_returns_follow_the_stake_rule(scored):
                           [out.hukusyo_first, out.hukusyo_second, out.hukusyo_third], 0)
     assert (pd.Series(win).astype("Int64").values == out.tansyo_return.astype("Int64").values).all()
     assert (pd.Series(place_pay - 100).astype("Int64").values == out.hukusyo_return.astype("Int64").values).all()
+
+
+def test_score_vs_odds_groups(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    outcomes = evaluation.score_outcomes(spark, root).toPandas()
+    got = sorted((r.group, r.race_id, r.horse_number) for r in evaluation.score_vs_odds(spark, root).collect())
+    rows = outcomes[outcomes.odds.notna()]
+    want = [("all", r.race_id, r.horse_number) for r in rows.itertuples()]
+    want += [("winner", r.race_id, r.horse_number) for r in rows.itertuples() if pd.notna(r.rank) and r.rank <= 1]
+    want += [("placed", r.race_id, r.horse_number) for r in rows.itertuples() if pd.notna(r.rank) and r.rank <= 3]
+    assert got == sorted(want)
+
+
+def test_last_time_outlier_races(spark, data_dir):
+    from paddock.plans.cleaning import clean_runners, last_time_outlier_races
+
+    root = f"{data_dir}/sf0.01"
+    runners = clean_runners(spark, root).select("race_id", "last_time").toPandas()
+    got = {r.race_id: (r.n_outliers, r.min_last_time, r.n_runners) for r in last_time_outlier_races(spark, root).collect()}
+    want = {}
+    for race, rows in runners.groupby("race_id"):
+        n_out = int((rows.last_time < 20).sum())
+        if n_out:
+            want[race] = (n_out, float(rows.last_time.min()), len(rows))
+    assert got == want and want
