@@ -158,14 +158,16 @@ def extract_pages_to_raw(spark: SparkSession, root: str, out: str | None = None,
     pages are not parsed again, and a group that stopped half-way is written again whole.
     ``stop_after`` ends the run after that many commits (used to exercise a restart).  Returns
     the status table of the current pages.
+
+    Each race's current fetch is chosen on the raw bytes; page text is decoded and parsed one
+    commit group at a time, so the decoded corpus is never written out whole.
     """
     path = _out(spark, out, "raw")
     log = f"{path}/_committed"
-    current = p.current_pages(p.decode_pages(t.result_pages(spark, root))).select(
-        "race_id", "fetch_id", "year", "month", "fetched_at", "html"
-    )
-    current = current.checkpoint(eager=True)
-    keys = current.select("race_id", "fetch_id", "year")
+    pages = t.result_pages(spark, root)
+    keys = p.current_fetches(pages.select("race_id", "fetch_id", "year", "fetched_at", "body")).select(
+        "race_id", "fetch_id", "year"
+    ).checkpoint(eager=True)
     if _exists(spark, log):
         done = spark.read.parquet(log).select("race_id", "fetch_id")
         todo = keys.join(done, ["race_id", "fetch_id"], "left_anti").select("year").distinct()
@@ -177,7 +179,10 @@ def extract_pages_to_raw(spark: SparkSession, root: str, out: str | None = None,
     for i, years in enumerate(commit_groups(year_pages, pages_per_commit)):
         if stop_after is not None and i >= stop_after:
             break
-        parsed = x.parse_pages(current.filter(F.col("year").isin(years))).checkpoint(eager=True)
+        # The year filter reaches the scan; only each race's current fetch is decoded.
+        group = p.current_fetches(pages.filter(F.col("year").isin(years)))
+        html = p.decode_pages(group).select("race_id", "fetch_id", "year", "month", "fetched_at", "html")
+        parsed = x.parse_pages(html).checkpoint(eager=True)
         races, runners, status = raw_tables(parsed)
         _write_year_partitions(races, f"{path}/raw_races")
         _write_year_partitions(runners, f"{path}/raw_runners")

@@ -86,6 +86,18 @@ def current_pages(decoded: DataFrame) -> DataFrame:
     return best.select("race_id", *[F.col(f"_p.{c}").alias(c) for c in cols])
 
 
+def current_fetches(pages: DataFrame) -> DataFrame:
+    """Per race the usable fetch with the latest (fetched_at, fetch_id), chosen on the raw bytes.
+
+    The end tag is ASCII in every charset the site uses, so usability needs no decoding, and
+    only the chosen fetch of each race is decoded later.
+    """
+    usable = pages.filter(F.contains(F.col("body"), F.lit(END_TAG.encode("ascii"))))
+    cols = [c for c in pages.columns if c != "race_id"]
+    best = usable.groupBy("race_id").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_p"))
+    return best.select("race_id", *[F.col(f"_p.{c}").alias(c) for c in cols])
+
+
 def changed_refetches(pages: DataFrame) -> DataFrame:
     """Races fetched more than once, with the number of distinct page bodies and the fetch span.
 
