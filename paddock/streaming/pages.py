@@ -137,7 +137,8 @@ def extract_batch(batch: DataFrame, existing: DataFrame | None) -> tuple[DataFra
     becomes current only when no stored version of the race has a later key, so an old fetch
     arriving late never replaces a newer page.
     """
-    current = p.current_pages(p.decode_pages(batch))
+    # The current fetch is chosen on the raw bytes; only that fetch of each race is decoded.
+    current = p.decode_pages(p.current_fetches(batch))
     if existing is not None:
         have = _newest_keys(existing)
         current = current.join(have, "race_id", "left").filter(
