@@ -16,4 +16,12 @@ Layout:
 * ``paddock.streaming``: Structured Streaming versions of the page jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package travel to the executors inside the tasks that call them, so a cluster
+# needs neither an installed copy nor shipped files.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

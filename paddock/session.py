@@ -1,4 +1,4 @@
-"""Session helpers: a configured session and the shared work folder.
+"""Session helpers: the shared work folder and tables stored there.
 
 Jobs that must write (clean tables, ledgers, models, extraction output) and
 operators that cut lineage write under the folder named by the session setting
@@ -8,41 +8,25 @@ folder, so every executor and a restarted driver see the same files.
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 WAREHOUSE_KEY = "spark.sql.warehouse.dir"
-_SHIPPED: set[str] = set()
-
-
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "paddock") -> SparkSession:
-    """A session with adaptive execution on, the UI off and UTC as session time zone."""
-    return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder of ``spark.checkpoint.dir``.
 
-    When the session names none, the context's checkpoint folder is used, and failing that a
-    ``_checkpoints`` folder inside the SQL warehouse (shared storage on a cluster, like every
-    managed table); the choice is written back to the session so later steps agree.
+    When the session names none, the context's checkpoint folder is used.  A local session without
+    either writes to ``_checkpoints`` inside its SQL warehouse; on a cluster the setting is required,
+    because executors could not read each other's local folders.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = spark.conf.get(WAREHOUSE_KEY).rstrip("/") + "/_checkpoints"
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -50,33 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set (tests, laptops)."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        spark.conf.set(CHECKPOINT_KEY, fallback)
-        root = fallback
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, unique per call."""
     return f"{checkpoint_root(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Makes ``paddock`` importable in the Python workers of this context, once per context.
-
-    The package folder is added with ``addFile(recursive=True)``; Spark copies it to every
-    executor's file root, which Python workers put on their import path, so pandas UDFs defined
-    in the package unpickle anywhere.  Deployments that install the package on every node may
-    skip this.
-    """
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    sc.addFile(os.path.dirname(os.path.abspath(__file__)), recursive=True)
-    _SHIPPED.add(key)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once as Parquet to the shared folder and read back: later steps
+    read columns of it instead of computing it again, also after an executor is lost."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
