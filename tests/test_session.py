@@ -16,7 +16,7 @@ from paddock.sources import pages
 def test_functions_unpickle_where_the_package_is_missing(tmp_path):
     blob = tmp_path / "function.pkl"
     blob.write_bytes(cloudpickle.dumps(pages._decode_one))
-    code = f"import pickle; f = pickle.load(open({str(blob)!r}, 'rb')); print(f(b"x", None) is not None)"
+    code = f"import pickle; f = pickle.load(open({str(blob)!r}, 'rb')); print(f(None, None) is not None)"
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=120)
     assert out.stdout.strip().endswith("True"), out.stderr
