@@ -15,9 +15,10 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.urls import host
 from paddock.llm.words import added, widened
 from paddock.session import stored
 
@@ -159,11 +160,6 @@ def main_text(page: Page, template: list[tuple[int, int]] = ()) -> str:
     return "\n".join(text for s, text in kept if s == scope)
 
 
-def host(url: Column | str) -> Column:
-    """The lower-cased host of a URL; empty if it has none."""
-    return F.lower(F.coalesce(F.regexp_extract(url, r"^[^:]*://([^/?#]*)", 1), F.lit("")))
-
-
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [(k, *x) for k, html in enumerate(batch.column("_html")) for x in element_hashes(Page(html.as_py() or ""))]
