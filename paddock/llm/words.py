@@ -111,13 +111,16 @@ def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
 
 
 def added(batch: pa.RecordBatch, columns: dict[str, pa.Array], without: tuple[str, ...] = ()) -> pa.RecordBatch:
-    """``batch`` without some columns and with new ones, which replace those of the same name."""
-    kept = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in without and n not in columns}
+    """``batch`` without some columns and with new ones, which replace those of the same name.
+
+    The order is that of :func:`widened`: columns that stay, also with new values, then those that come."""
+    kept = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in without}
     return pa.RecordBatch.from_pydict(kept | columns)
 
 
 def widened(schema: StructType, ddl: str, without: tuple[str, ...] = ()) -> StructType:
     """The schema that :func:`added` gives; ``ddl`` lists the new columns."""
     columns = StructType.fromDDL(ddl)
-    kept = [f for f in schema.fields if f.name not in without and f.name not in columns.names]
-    return StructType(kept + columns.fields)
+    new = {f.name: f for f in columns.fields}
+    kept = [new.pop(f.name, f) for f in schema.fields if f.name not in without]
+    return StructType([*kept, *new.values()])
