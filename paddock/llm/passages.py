@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.joins import small
 from paddock.llm.words import BASE, Words, added, mixed, powers, run_hashes, text_slices, widened, words_of
 from paddock.session import stored
 
 GRAM = 5  # words in a fingerprint
 WINDOW = 23  # fingerprints are at most so many words apart
 LEAST = 2 * WINDOW + GRAM - 1  # a repeated run of so many words always holds two fingerprints
-BROADCAST_BYTES = 64_000_000
 
 SEGMENTS = "id long, key long, pos int, size int, segment long"
 RUNS = "key long, start int, stop int, before_key long, before_pos int, after_key long, after_pos int"
@@ -148,12 +148,6 @@ def _without(batches: Iterator[pa.RecordBatch], text: str, least: int) -> Iterat
             yield added(part, {text: texts, "words_deleted": pa.array(cut)}, ("_key", "_runs"))
 
 
-def _small(df: DataFrame, size: str) -> DataFrame:
-    """Marked for broadcasting if its measured size allows; ``size`` gives the bytes of a row."""
-    total = df.agg(F.sum(F.expr(size)) + 32 * F.count("*")).first()[0] or 0
-    return F.broadcast(df) if total <= BROADCAST_BYTES else df
-
-
 def delete_repeated_passages(docs: DataFrame, text: str = "text", id: str = "doc_id", least: int = LEAST) -> DataFrame:
     """``docs`` without passages of ``least`` words or more that a document with a smaller id has too.
 
@@ -174,14 +168,14 @@ def delete_repeated_passages(docs: DataFrame, text: str = "text", id: str = "doc
     ends = runs.selectExpr("before_key as key", "before_pos as pos", "true as back").union(
         runs.selectExpr("after_key as key", "after_pos as pos", "false as back")).distinct()
     asked = stored(ends.groupBy("key").agg(F.collect_list(F.struct("pos", "back")).alias("asked")), "run-ends")
-    sources = rows.dropna().join(_small(asked, "8 * size(asked)"), "key").select("key", "text", "asked")
+    sources = rows.dropna().join(small(asked, "8 * size(asked)"), "key").select("key", "text", "asked")
     words = stored(sources.mapInArrow(_contexts, "key long, pos int, back boolean, words binary").dropDuplicates(["key", "pos", "back"]), "run-contexts")
     side = lambda name, back: words.where(F.col("back") == back).select(
         F.col("key").alias(f"{name}_key"), F.col("pos").alias(f"{name}_pos"), F.col("words").alias(name))
     runs = runs.join(side("before", True), ["before_key", "before_pos"]).join(side("after", False), ["after_key", "after_pos"])
     runs = runs.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("_runs"))
     runs = stored(runs.withColumnRenamed("key", "_key"), "extended-runs")
-    keyed = docs.withColumn("_key", key).join(_small(runs, f"size(_runs) * {16 * (WINDOW + GRAM)}"), "_key", "left")
+    keyed = docs.withColumn("_key", key).join(small(runs, f"size(_runs) * {16 * (WINDOW + GRAM)}"), "_key", "left")
     return keyed.mapInArrow(partial(_without, text=text, least=least), widened(keyed.schema, "words_deleted int", ("_key", "_runs")))
 
 
