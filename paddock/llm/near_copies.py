@@ -6,7 +6,7 @@ first, and keeps them in the order of the text: texts share it only if they shar
 Texts with a common sketch are candidates; each is compared with a few pivots of its sketch, never with all.
 A comparison aligns the two sequences inside the band that the wanted similarity leaves open.  Links that hold
 are joined into groups.  Where one sketch still holds several groups, other pivots are tried between them, until
-that joins no more groups.
+hardly any new link is found.
 
 Equal texts are one class from the start, and only one of them is compared.
 """
@@ -29,6 +29,8 @@ from paddock.session import stored
 RUN = 5  # words
 SIMILARITY = 0.8
 PIVOTS = 16  # documents of a sketch that those of other groups are compared with in a round
+NEW_LINKS = 0.01  # another round follows one that brought more than this share of all links
+LINKS_A_FILE = 1_000_000
 SKETCHES = 12  # of texts with similarity 0.8, five in a million pairs have no common sketch
 
 
@@ -137,7 +139,8 @@ def components(links: DataFrame) -> DataFrame:
     Each round first ties the larger neighbours of an id to its smallest one, then the smaller; paths get
     shorter by a constant factor until every id hangs on the smallest of its group.
     """
-    edges = stored(links.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct(), "links")
+    files = 1 + links.count() // LINKS_A_FILE
+    edges = links.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -146,7 +149,7 @@ def components(links: DataFrame) -> DataFrame:
         far = far.where("a > b").distinct()
         least = far.groupBy("a").agg(F.min("b").alias("m"))
         near = far.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
-        edges = stored(near.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+        edges = stored(near.union(least.select("a", F.col("m").alias("b"))).distinct().coalesce(files), "links")
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
@@ -173,21 +176,21 @@ def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY
     wanted = stored(members.select("id").distinct(), "candidate-texts")
     runs = stored(texts.join(small(wanted), "id").select("id", "text").mapInArrow(_sequences, "id long, runs binary"), "sequences")
     other = runs.select(F.col("id").alias("other"), F.col("runs").alias("other_runs"))
-    links, tried, turn = None, None, 0
+    links, total, turn = None, 0, 0
     while True:
         part = F.lit(0) if turn == 0 else F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(PIVOTS))
         first = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(-turn))
         pick = lambda c: F.min_by(c, first).alias(c)
         pivots = members.groupBy("sketch", part.alias("part")).agg(pick("id"), pick("size"), pick("group")).drop("part")
         pairs = candidates(members, pivots, similarity)
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["id", "other"], "left_anti"), "candidates")
         new = pairs.join(runs, "id").join(other, "other").select("id", "other", "runs", "other_runs").mapInArrow(
             partial(_compared, similarity=similarity), "id long, other long")
         new = stored(new, "near-links")
-        links, tried = new if links is None else links.union(new), pairs if tried is None else tried.union(pairs)
-        if turn and new.isEmpty():
+        links, found = new if links is None else links.union(new), new.count()
+        total += found
+        groups = components(links) if found or not turn else groups
+        if turn and found <= NEW_LINKS * total:
             return groups
-        groups = components(links)
         named = members.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
         divided = named.groupBy("sketch").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         members = stored(named.join(divided.select("sketch"), "sketch"), "sketch-members")
