@@ -30,13 +30,12 @@ CLEAN_RUNNER_COLUMNS = [
 ]
 
 
-def one_row_per_key(df: DataFrame, keys: list[str], cluster_by: str | None = None) -> DataFrame:
+def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: exact repeats collapse, and of rows that differ under the same key the
     greatest by all remaining columns is kept, so the choice never depends on row order.
 
     The aggregate combines map-side: copies of one row, however many, shrink to one partial row
-    per task before the shuffle.  ``cluster_by`` is accepted for callers that name the column a
-    later join uses; the shuffle stays on the full key so that hot keys are combined first.
+    per task before the shuffle.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
@@ -48,7 +47,7 @@ def one_row_per_key(df: DataFrame, keys: list[str], cluster_by: str | None = Non
 
 def distinct_races(raw_races: DataFrame) -> DataFrame:
     """Raw race rows, one per race_id."""
-    return one_row_per_key(raw_races, ["race_id"], cluster_by="race_id")
+    return one_row_per_key(raw_races, ["race_id"])
 
 
 def race_round(raw: DataFrame) -> DataFrame:
@@ -82,9 +81,9 @@ def post_times(raw: DataFrame) -> DataFrame:
 
 
 def venue_names(raw: DataFrame, venues: DataFrame) -> DataFrame:
-    """Venue name and code of each race; the venue list is a fixed ten-row table, so it is broadcast."""
+    """Venue name and code of each race."""
     named = raw.select("race_id", f.parse_venue("where_racecourse").alias("venue"))
-    codes = F.broadcast(venues.select(F.col("venue_name").alias("venue"), "venue_code"))
+    codes = venues.select(F.col("venue_name").alias("venue"), "venue_code")
     return named.join(codes, "venue", "left").select("race_id", "venue", "venue_code")
 
 
@@ -123,11 +122,13 @@ def clean_races(raw_races: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 def distinct_runners(raw_runners: DataFrame) -> DataFrame:
-    """Raw runner rows, one per (race_id, horse_number as an integer), clustered on race_id."""
+    """Raw runner rows, one per race_id and horse_number as an integer; runners whose number is no
+    integer are told apart by its text."""
     keyed = raw_runners.withColumnRenamed("horse_number", "horse_number_text").withColumn(
         "horse_number", f.to_int("horse_number_text")
     )
-    return one_row_per_key(keyed, ["race_id", "horse_number"], cluster_by="race_id")
+    keyed = keyed.withColumn("_unparsed", F.when(F.col("horse_number").isNull(), F.col("horse_number_text")))
+    return one_row_per_key(keyed, ["race_id", "horse_number", "_unparsed"]).drop("_unparsed")
 
 
 def starters(raw_runners: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
     """One score row per runner; rows sharing a runner key are copies, and the choice among them
     is deterministic."""
     cols = ["race_id", "horse_number", "predict_is_tansyo", "predict_is_hukusyo", "model_run"]
-    return one_row_per_key(scores.select(*cols), ["race_id", "horse_number"], cluster_by="race_id")
+    return one_row_per_key(scores.select(*cols), ["race_id", "horse_number"])
 
 
 def blend_scores(scores: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ from paddock.functions.fields import path_key
 
 NBSP = "\u00a0"
 # Named and numeric entities the result and listing pages use, in decoding order (&amp; last).
-ENTITIES = [("&nbsp;", NBSP), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
+ENTITIES = [
+    ("&nbsp;", NBSP), ("&#160;", NBSP), ("&#xa0;", NBSP), ("&lt;", "<"), ("&#60;", "<"), ("&gt;", ">"), ("&#62;", ">"),
+    ("&quot;", '"'), ("&#34;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&#38;", "&"), ("&amp;", "&"),
+]
 
 PAYOUT_LABELS = {
     "単勝": ["tansyo"],
