@@ -166,7 +166,7 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, value, first, last, leading = zip(*rows) if rows else ((),) * 5
         new = {"hash": pa.array(value, pa.int64()), "first": pa.array(first, pa.int32()),
                "last": pa.array(last, pa.int32()), "leading": pa.array(leading, pa.bool_())}
-        yield added(batch.take(pa.array(source, pa.int64())), new, ("_html",))
+        yield added(batch.drop_columns(["_html"]).take(pa.array(source, pa.int64())), new)
 
 
 def _texts(batches: Iterator[pa.RecordBatch], without: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
