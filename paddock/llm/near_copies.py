@@ -28,7 +28,7 @@ from paddock.session import stored
 
 RUN = 5  # words
 SIMILARITY = 0.8
-PIVOTS = 16  # documents of a sketch that those of other groups are compared with in a round
+PIVOTS = 4  # documents of a sketch that those of other groups are compared with in a round
 NEW_LINKS = 0.01  # another round follows one that brought more than this share of all links
 LINKS_A_FILE = 1_000_000
 SKETCHES = 12  # of texts with similarity 0.8, five in a million pairs have no common sketch
