@@ -53,20 +53,20 @@ def _pieces(batches: Iterator[pa.RecordBatch], text: str, folder: str, length: i
     part = TaskContext.get().partitionId()
     for batch in batches:
         for row, last, data, at in text_slices(batch.column(text)):
-            source, piece, start, size, crc, rank = [], [], [], [], [], []
+            rows = []
             for k in range(last - row):
                 ids = encode(data[at[k] : at[k + 1]].tobytes().decode("utf-8", "replace"))
                 ids.append(end)
                 raw = np.array(ids, "<u4")
                 cuts = cut_points(len(ids), length)
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    source.append(k), piece.append(i), start.append(a), size.append(b - a)
-                    crc.append(zlib.crc32(raw[a:b].tobytes())), rank.append(seen[b - a])
+                    rows.append((k, i, a, b - a, zlib.crc32(raw[a:b].tobytes()), seen[b - a]))
                     seen[b - a] += 1
+            source, piece, start, size, crc, rank = zip(*rows)
             columns = {"piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
                        "length": pa.array(size, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
                        "_part": pa.array([part] * len(size), pa.int32()), "_rank": pa.array(rank, pa.int64())}
-            yield added(batch.slice(row, last - row).take(pa.array(source)), columns, (text,))
+            yield added(batch.slice(row, last - row).drop_columns([text]).take(pa.array(source)), columns)
 
 
 def _most(need: dict[int, int], left: np.ndarray) -> int:
