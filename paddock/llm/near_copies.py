@@ -1,12 +1,12 @@
 """Groups documents that are nearly the same text in the same order.
 
 Each text becomes the sequence of its runs of five words.  A run that comes again is labelled with its
-occurrence, so every labelled run is unique.  A sketch takes the two labelled runs that a hash function puts
-first, and keeps them in the order of the text: texts share it only if they share both runs and their order.
-Texts with a common sketch are candidates; each is compared with a few pivots of its sketch, never with all.
+occurrence, so every labelled run is unique.  A sketch takes the three labelled runs that a hash function puts
+first, and keeps them in the order of the text: texts share it only if they share all three and their order.
+Texts with a common sketch are candidates; each is compared with one pivot of every sketch, never with all.
 A comparison aligns the two sequences inside the band that the wanted similarity leaves open.  Links that hold
-are joined into groups.  Where one sketch still holds several groups, other pivots are tried between them, until
-hardly any new link is found.
+are joined into groups.  Where a sketch still holds several groups, further turns compare texts with more pivots, which
+share more sketches with them: first two, then three and so on, until hardly any new link is found.
 
 Equal texts are one class from the start, and only one of them is compared.
 """
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.joins import small
@@ -28,10 +28,12 @@ from paddock.session import stored
 
 RUN = 5  # words
 SIMILARITY = 0.8
-PIVOTS = 16  # documents of a sketch that those of other groups are compared with in a round
-NEW_LINKS = 0.01  # another round follows one that brought more than this share of all links
+PIVOTS = 8  # documents that others are compared with for each combination of sketches
+MOST_SHARED = 5  # sketches in a combination
+NEW_LINKS = 0.002  # another round follows one that brought more than this share of all links
 LINKS_A_FILE = 1_000_000
-SKETCHES = 12  # of texts with similarity 0.8, five in a million pairs have no common sketch
+LEAST_RUNS = 3  # in a sketch; with fewer, a line that many texts share is often a sketch by itself
+SKETCHES = 19  # a prime, so that every step through them makes other combinations; of texts with similarity 0.8, one in a million pairs has no common sketch
 
 
 def labelled_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -70,14 +72,18 @@ def sketches(runs: np.ndarray, first: np.ndarray, number: int = SKETCHES) -> np.
         value = (runs ^ np.uint64((j + 1) * BASE % 2**64)) * np.uint64(0xFF51AFD7ED558CCD)
         value ^= value >> np.uint64(32)
         places = []
-        for _ in range(2):
+        for _ in range(LEAST_RUNS):
             least = np.minimum.reduceat(value, start) if len(start) else value
             hit = np.flatnonzero(value == np.repeat(least, count))
             hit = hit[np.searchsorted(hit, start)]
             places.append(hit)
             value[hit] = last
-        low, high = np.minimum(*places), np.maximum(*places)
-        out[:, j] = mixed(runs[low] * np.uint64(BASE) + np.where(count > 1, runs[high], 0) + np.uint64(j)).view(np.int64)
+        chosen = np.full(len(some), j, np.uint64)
+        before = -1
+        for place in np.sort(places, axis=0):
+            chosen = np.where(place == before, chosen, (chosen + runs[place]) * np.uint64(BASE))
+            before = place
+        out[:, j] = mixed(chosen).view(np.int64)
     return out
 
 
@@ -107,11 +113,10 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, last, data, at in text_slices(batch.column("text")):
             runs, first = labelled_runs(words_of(data, at))
             some = np.flatnonzero(np.diff(first))
-            found = sketches(runs, first)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * SKETCHES, pa.int32()), pa.array(sketches(runs, first).ravel()))
             yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id").slice(row, last - row).take(pa.array(np.repeat(some, SKETCHES))),
-                "size": pa.array(np.repeat(np.diff(first)[some], SKETCHES)),
-                "sketch": pa.array(found.ravel())})
+                "id": batch.column("id").slice(row, last - row).take(pa.array(some)),
+                "size": pa.array(np.diff(first)[some]), "sketches": lists})
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,12 +161,24 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def candidates(members: DataFrame, pivots: DataFrame, similarity: float) -> DataFrame:
-    """(id, other): documents and pivots of a sketch that are in different groups and nearly of one length."""
-    pivots = pivots.toDF("sketch", "other", "other_size", "other_group")
+def sketch_keys(turn: int) -> Column:
+    """What documents must share to be compared in a turn: one sketch at first, then more and more of them."""
+    steps = [k * turn for k in range(min(turn + 1, MOST_SHARED))]
+    return F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda j: F.xxhash64(
+        *[F.get("sketches", (j + step) % SKETCHES) for step in steps]))
+
+
+def candidates(members: DataFrame, turn: int, similarity: float) -> DataFrame:
+    """(id, other): documents and the pivots of their keys, if in different groups and nearly of one length."""
+    keyed = members.select("id", "size", "group", F.explode(sketch_keys(turn)).alias("key"))
+    first = F.xxhash64("id", F.lit(turn))
+    part = F.pmod(first, F.lit(PIVOTS if turn else 1))
+    pick = lambda c: F.min_by(c, first).alias(f"other_{c}")
+    pivots = keyed.groupBy("key", part.alias("part")).agg(pick("id"), pick("size"), pick("group")).drop("part")
     alike = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size")
-    pairs = members.join(pivots, "sketch").where((F.col("group") != F.col("other_group")) & alike)
-    return pairs.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
+    pairs = keyed.join(pivots, "key").where((F.col("group") != F.col("other_group")) & alike)
+    pairs = stored(pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other")), "near-pairs")
+    return pairs.distinct()
 
 
 def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -169,20 +186,17 @@ def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY
 
     ``texts`` has ``id`` and ``text``; only those in ``ids`` are compared.
     """
-    found = texts.mapInArrow(_sketched, "id long, size long, sketch long").join(ids, "id", "left_semi")
-    found = stored(found, "sketches")
-    shared = found.groupBy("sketch").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(found.join(shared.select("sketch"), "sketch").withColumn("group", F.col("id")), "sketch-members")
-    wanted = stored(members.select("id").distinct(), "candidate-texts")
+    found = texts.mapInArrow(_sketched, "id long, size long, sketches array<long>").join(ids, "id", "left_semi")
+    found = stored(found.dropDuplicates(["id", "sketches"]), "sketches")
+    keyed = found.select("id", F.explode("sketches").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    wanted = stored(keyed.join(shared.select("key"), "key").select("id").distinct(), "candidate-texts")
+    members = stored(found.join(small(wanted), "id"), "sketch-members")
     runs = stored(texts.join(small(wanted), "id").select("id", "text").mapInArrow(_sequences, "id long, runs binary"), "sequences")
     other = runs.select(F.col("id").alias("other"), F.col("runs").alias("other_runs"))
-    links, total, turn = None, 0, 0
-    while True:
-        part = F.lit(0) if turn == 0 else F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(PIVOTS))
-        first = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(-turn))
-        pick = lambda c: F.min_by(c, first).alias(c)
-        pivots = members.groupBy("sketch", part.alias("part")).agg(pick("id"), pick("size"), pick("group")).drop("part")
-        pairs = candidates(members, pivots, similarity)
+    named, links, total = members.withColumn("group", F.col("id")), None, 0
+    for turn in range(SKETCHES // 2 + 1):
+        pairs = candidates(named, turn, similarity)
         new = pairs.join(runs, "id").join(other, "other").select("id", "other", "runs", "other_runs").mapInArrow(
             partial(_compared, similarity=similarity), "id long, other long")
         new = stored(new, "near-links")
@@ -190,11 +204,9 @@ def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY
         total += found
         groups = components(links) if found or not turn else groups
         if turn and found <= NEW_LINKS * total:
-            return groups
-        named = members.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-        divided = named.groupBy("sketch").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        members = stored(named.join(divided.select("sketch"), "sketch"), "sketch-members")
-        turn += 1
+            break
+        named = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    return groups
 
 
 def group_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
