@@ -3,10 +3,12 @@
 Each text becomes the sequence of its runs of five words.  A run that comes again is labelled with its
 occurrence, so every labelled run is unique.  A sketch takes the three labelled runs that a hash function puts
 first, and keeps them in the order of the text: texts share it only if they share all three and their order.
-Texts with a common sketch are candidates; each is compared with one pivot of every sketch, never with all.
-A comparison aligns the two sequences inside the band that the wanted similarity leaves open.  Links that hold
-are joined into groups.  Where a sketch still holds several groups, further turns compare texts with more pivots, which
-share more sketches with them: first two, then three and so on, until hardly any new link is found.
+Texts with a common sketch are candidates; each meets one pivot of every sketch, never all others.  Each text also
+has a parity: a bit for each of 256 classes of runs, set if it has an odd number of them.  Two parities differ in no
+more bits than the texts have different runs, so pairs that differ in too many are passed over without any loss.
+For the others, the two sequences are aligned inside the band that the wanted similarity leaves open.  Links that
+hold are joined into groups.  Where a sketch still holds several groups, further turns compare texts of different
+groups with many other pivots, until hardly any new link is found.
 
 Equal texts are one class from the start, and only one of them is compared.
 """
@@ -19,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.joins import small
@@ -28,12 +30,15 @@ from paddock.session import stored
 
 RUN = 5  # words
 SIMILARITY = 0.8
-PIVOTS = 8  # documents that others are compared with for each combination of sketches
-MOST_SHARED = 5  # sketches in a combination
+PIVOTS = 32  # documents that those of other groups meet for each sketch in a turn
 NEW_LINKS = 0.002  # another round follows one that brought more than this share of all links
 LINKS_A_FILE = 1_000_000
 LEAST_RUNS = 3  # in a sketch; with fewer, a line that many texts share is often a sketch by itself
-SKETCHES = 19  # a prime, so that every step through them makes other combinations; of texts with similarity 0.8, one in a million pairs has no common sketch
+SKETCHES = 19  # of texts with similarity 0.8, one in a million pairs has no common sketch
+PARITY = [f"parity{k}" for k in range(4)]  # 64 bits each
+
+
+SKETCHED = "id long, size long, sketches array<long>, " + ", ".join(f"{c} long" for c in PARITY)
 
 
 def labelled_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +92,14 @@ def sketches(runs: np.ndarray, first: np.ndarray, number: int = SKETCHES) -> np.
     return out
 
 
+def parities(runs: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """The parity of each text that has runs, as one array for each 64 bits."""
+    start = first[:-1][np.diff(first) > 0]
+    part, bit = runs >> np.uint64(62), np.uint64(1) << (runs >> np.uint64(56) & np.uint64(63))
+    bits = [np.where(part == k, bit, np.uint64(0)) for k in range(len(PARITY))]
+    return [(np.bitwise_xor.reduceat(x, start) if len(start) else x).view(np.int64) for x in bits]
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
     """How much of two sequences of unique values aligns: shared values in common order, over all values.
 
@@ -116,7 +129,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * SKETCHES, pa.int32()), pa.array(sketches(runs, first).ravel()))
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id").slice(row, last - row).take(pa.array(some)),
-                "size": pa.array(np.diff(first)[some]), "sketches": lists})
+                "size": pa.array(np.diff(first)[some]), "sketches": lists} | dict(zip(PARITY, map(pa.array, parities(runs, first)))))
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,12 +155,12 @@ def components(links: DataFrame) -> DataFrame:
     """(id, group): the smallest id that each linked id is connected with.  ``links`` has ``id`` and ``other``.
 
     Each round first ties the larger neighbours of an id to its smallest one, then the smaller; paths get
-    shorter by a constant factor until every id hangs on the smallest of its group.
+    shorter by a constant factor until every id hangs on the smallest of its group and on nothing else.
     """
     files = 1 + links.count() // LINKS_A_FILE
     edges = links.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
-    state = None
-    while True:
+    unsettled = 1
+    while unsettled:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         far = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -155,27 +168,23 @@ def components(links: DataFrame) -> DataFrame:
         least = far.groupBy("a").agg(F.min("b").alias("m"))
         near = far.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
         edges = stored(near.union(least.select("a", F.col("m").alias("b"))).distinct().coalesce(files), "links")
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
-        state = now
-
-
-def sketch_keys(turn: int) -> Column:
-    """What documents must share to be compared in a turn: one sketch at first, then more and more of them."""
-    steps = [k * turn for k in range(min(turn + 1, MOST_SHARED))]
-    return F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda j: F.xxhash64(
-        *[F.get("sketches", (j + step) % SKETCHES) for step in steps]))
+        ends = edges.selectExpr("a as id", "1 as up", "0 as down").union(edges.selectExpr("b", "0", "1"))
+        ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        unsettled = ends.where("up + down > 1 and up > 0").count()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
 
 
 def candidates(members: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """(id, other): documents and the pivots of their keys, if in different groups and nearly of one length."""
-    keyed = members.select("id", "size", "group", F.explode(sketch_keys(turn)).alias("key"))
-    first = F.xxhash64("id", F.lit(turn))
-    part = F.pmod(first, F.lit(PIVOTS if turn else 1))
-    pick = lambda c: F.min_by(c, first).alias(f"other_{c}")
-    pivots = keyed.groupBy("key", part.alias("part")).agg(pick("id"), pick("size"), pick("group")).drop("part")
-    alike = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size")
+    """(id, other): documents and pivots of their sketches that are in different groups and may be similar enough.
+
+    The first turn has one pivot for each sketch, the same for as many sketches as possible; later ones have many."""
+    keyed = members.select("id", "size", "group", *PARITY, F.explode("sketches").alias("key"))
+    first = F.xxhash64("id", "key", F.lit(turn)) if turn else F.xxhash64("id")
+    picks = [F.min_by(c, first).alias(f"other_{c}") for c in ("id", "size", "group", *PARITY)]
+    pivots = keyed.groupBy("key", F.pmod(first, F.lit(PIVOTS if turn else 1)).alias("part")).agg(*picks).drop("part")
+    different = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITY)
+    most = (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    alike = (different <= most) & (F.abs(F.col("size") - F.col("other_size")) <= most)
     pairs = keyed.join(pivots, "key").where((F.col("group") != F.col("other_group")) & alike)
     pairs = stored(pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other")), "near-pairs")
     return pairs.distinct()
@@ -186,27 +195,29 @@ def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY
 
     ``texts`` has ``id`` and ``text``; only those in ``ids`` are compared.
     """
-    found = texts.mapInArrow(_sketched, "id long, size long, sketches array<long>").join(ids, "id", "left_semi")
+    found = texts.mapInArrow(_sketched, SKETCHED).join(ids, "id", "left_semi")
     found = stored(found.dropDuplicates(["id", "sketches"]), "sketches")
     keyed = found.select("id", F.explode("sketches").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     wanted = stored(keyed.join(shared.select("key"), "key").select("id").distinct(), "candidate-texts")
     members = stored(found.join(small(wanted), "id"), "sketch-members")
     runs = stored(texts.join(small(wanted), "id").select("id", "text").mapInArrow(_sequences, "id long, runs binary"), "sequences")
-    other = runs.select(F.col("id").alias("other"), F.col("runs").alias("other_runs"))
-    named, links, total = members.withColumn("group", F.col("id")), None, 0
-    for turn in range(SKETCHES // 2 + 1):
+    runs = small(runs, "length(runs)")
+    other = small(runs.select(F.col("id").alias("other"), F.col("runs").alias("other_runs")), "length(other_runs)")
+    named, groups, total, turn = members.withColumn("group", F.col("id")), None, 0, 0
+    while True:
         pairs = candidates(named, turn, similarity)
         new = pairs.join(runs, "id").join(other, "other").select("id", "other", "runs", "other_runs").mapInArrow(
             partial(_compared, similarity=similarity), "id long, other long")
         new = stored(new, "near-links")
-        links, found = new if links is None else links.union(new), new.count()
+        found = new.count()
         total += found
-        groups = components(links) if found or not turn else groups
+        if groups is None or found:
+            groups = components(new if groups is None else groups.toDF("id", "other").union(new))
         if turn and found <= NEW_LINKS * total:
-            break
+            return groups
         named = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    return groups
+        turn += 1
 
 
 def group_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
