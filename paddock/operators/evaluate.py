@@ -151,24 +151,26 @@ def strategy_summary(ledger: DataFrame) -> DataFrame:
     return full.withColumn("roi", F.when(F.col("staked") > 0, F.col("profit") / F.col("staked")))
 
 
+def summary_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
+    """One output row for each struct of aggregates, all computed in one pass over ``df``."""
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def hit_rates(scored: DataFrame) -> DataFrame:
     """Share of races whose top-scored runner hit, for each score and target."""
-    with_scores = scored.withColumn("win_score", F.col("predict_is_tansyo") * 100.0).withColumn(
-        "place_score", F.col("predict_is_hukusyo") * 100.0
-    )
-    rows = []
-    for score in ("win_score", "place_score", "blend"):
-        picks = pick_top(with_scores, score, cols=["is_tansyo", "is_hukusyo"])
-        for target in ("is_tansyo", "is_hukusyo"):
-            rows.append(
-                picks.agg(F.count(F.lit(1)).alias("races"), F.sum(target).cast("bigint").alias("hits")).select(
-                    F.lit(score).alias("score"), F.lit(target).alias("target"), "races",
-                    F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-                )
-            )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    scores = {"win_score": F.col("predict_is_tansyo") * 100.0, "place_score": F.col("predict_is_hukusyo") * 100.0,
+              "blend": F.col("blend")}
+    picks = scored.groupBy("race_id").agg(*[
+        F.max_by(F.struct("is_tansyo", "is_hukusyo"), F.when(score.isNotNull(), F.struct(score, -F.col("horse_number")))).alias(name)
+        for name, score in scores.items()
+    ])
+    out = summary_rows(picks, [
+        F.struct(
+            F.lit(score).alias("score"), F.lit(target).alias("target"), F.count(score).alias("races"),
+            F.coalesce(F.sum(f"{score}.{target}"), F.lit(0)).cast("bigint").alias("hits"),
+        )
+        for score in scores for target in SCORE_PAIRS
+    ])
     return out.withColumn("rate", F.when(F.col("races") > 0, F.col("hits") / F.col("races")))
 
 
@@ -240,44 +242,31 @@ def calibration(binned: DataFrame, n: int = 10) -> DataFrame:
 
 def log_loss(scored: DataFrame, eps: float = 1e-7) -> DataFrame:
     """Mean binary cross-entropy per target, probabilities clipped to [eps, 1 - eps]."""
-    parts = []
+    rows = []
     for target, pcol in SCORE_PAIRS.items():
         p = F.least(F.greatest(F.col(pcol), F.lit(eps)), F.lit(1 - eps))
         y = F.col(target)
-        loss = -(y * F.ln(p) + (1 - y) * F.ln(1 - p))
-        parts.append(
-            scored.filter(F.col(pcol).isNotNull()).agg(
-                F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss")
-            ).select(F.lit(target).alias("target"), "n", "log_loss")
-        )
-    return parts[0].unionByName(parts[1])
+        loss = F.when(F.col(pcol).isNotNull(), -(y * F.ln(p) + (1 - y) * F.ln(1 - p)))
+        rows.append(F.struct(F.lit(target).alias("target"), F.count(pcol).alias("n"), F.avg(loss).alias("log_loss")))
+    return summary_rows(scored, rows)
 
 
 def confusion_counts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     """2x2 counts (actual, predicted at p > threshold) and accuracy per target."""
-    parts = []
+    rows = []
     for target, pcol in SCORE_PAIRS.items():
-        pred = f.classify(pcol, threshold)
-        y = F.col(target)
-        parts.append(
-            scored.filter(F.col(pcol).isNotNull()).agg(
-                F.count_if((y == 0) & (pred == 0)).alias("tn"),
-                F.count_if((y == 0) & (pred == 1)).alias("fp"),
-                F.count_if((y == 1) & (pred == 0)).alias("fn"),
-                F.count_if((y == 1) & (pred == 1)).alias("tp"),
-            ).select(F.lit(target).alias("target"), "tn", "fp", "fn", "tp")
-        )
-    out = parts[0].unionByName(parts[1])
+        pred = F.when(F.col(pcol).isNotNull(), f.classify(pcol, threshold))
+        cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+        rows.append(F.struct(F.lit(target).alias("target"), *[
+            F.count_if((F.col(target) == actual) & (pred == said)).alias(name) for name, (actual, said) in cells.items()
+        ]))
     total = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
-    return out.withColumn("accuracy", F.when(total > 0, (F.col("tn") + F.col("tp")) / total))
+    return summary_rows(scored, rows).withColumn("accuracy", F.when(total > 0, (F.col("tn") + F.col("tp")) / total))
 
 
 def score_vs_odds(outcomes: DataFrame) -> DataFrame:
     """(blend, odds) points of every scored runner, again for winners and for placed runners."""
-    pts = outcomes.filter(F.col("odds").isNotNull())
-    sel = ["race_id", "horse_number", "blend", "odds"]
-    return (
-        pts.select(F.lit("all").alias("group"), *sel)
-        .unionByName(pts.filter(F.col("rank") <= 1).select(F.lit("winner").alias("group"), *sel))
-        .unionByName(pts.filter(F.col("rank") <= 3).select(F.lit("placed").alias("group"), *sel))
-    )
+    rank = F.col("rank")
+    groups = F.array_compact(F.array(F.lit("all"), F.when(rank <= 1, "winner"), F.when(rank <= 3, "placed")))
+    return outcomes.filter(F.col("odds").isNotNull()).select(
+        F.explode(groups).alias("group"), "race_id", "horse_number", "blend", "odds")

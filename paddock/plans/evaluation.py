@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import evaluate as e
 from paddock.plans.cleaning import clean_races, clean_runners
+from paddock.session import stored
 from paddock.sources import tables as t
 
 
@@ -52,7 +53,7 @@ def hit_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _settled_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    scored = scored_runners(spark, root)
+    scored = stored(scored_runners(spark, root), "scored-runners")
     outcomes = e.score_outcomes(scored)
     return outcomes.join(e.settleable_races(scored).select("race_id"), "race_id", "left_semi")
 

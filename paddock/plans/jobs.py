@@ -2,8 +2,8 @@
 
 Every job takes an output folder; without one it writes under the session's
 shared checkpoint folder.  Writes go through Spark's committer, so a job
-either publishes a partition completely or not at all; partitioned outputs
-use dynamic overwrite, so only the partitions a run produces are replaced.
+either publishes a partition completely or not at all, and only the months
+or years that a run produces are replaced.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from paddock.operators import extract as x
 from paddock.plans import cleaning, evaluation
 from paddock.plans import ingest
 from paddock.plans.pages import pending_extraction_years
-from paddock.session import work_path
+from paddock.session import stored, work_path
 from paddock.sources import manifests as m
 from paddock.sources import pages as p
 from paddock.sources import tables as t
@@ -84,6 +84,57 @@ def backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFram
     return e.strategy_summary(ledger)
 
 
+# ---------------------------------------------------------------- lists and page store
+
+
+def _write_months(df: DataFrame, path: str) -> None:
+    """Replaces the months that ``df`` has rows of."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
+
+
+def read_manifests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cleaned lines of all monthly URL lists; lines without a race id are also written under ``out``."""
+    lines = ingest.read_manifests(spark, root)
+    lines.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{_out(spark, out, 'manifests')}/rejected_lines")
+    return lines
+
+
+def write_month_manifests(spark: SparkSession, root: str, out: str | None = None, host: str | None = None) -> DataFrame:
+    """Writes the manifest by month, every month that has listing links with its new list, and returns it as stored."""
+    path = f"{_out(spark, out, 'manifests')}/lines"
+    host = host or ingest.manifest_host(spark, root)
+    manifest = m.write_month_manifests(t.listing_pages(spark, root), t.race_urls(spark, root), host)
+    _write_months(manifest, path)
+    return spark.read.schema(manifest.schema).parquet(path).select("year", "month", "line_no", "url")
+
+
+def store_pages(fetches: DataFrame, path: str) -> DataFrame:
+    """Adds fetched pages to the page store in ``path`` and returns the store: one decoded page per race.
+
+    A held page gives way only to a later usable fetch, so loading rows again or in other batches gives the same
+    store.  Only months with new fetches are written.  Keys of unusable fetches are kept beside the pages.
+    """
+    spark = fetches.sparkSession
+    keys = ["race_id", "year", "month", "fetch_id", "fetched_at"]
+    tables = {
+        "unusable": (fetches.filter(~p.has_end_tag()).select(*keys), DataFrame.distinct),
+        "pages": (p.decode_pages(p.current_fetches(fetches)).select(*keys, "html"), p.latest_fetches),
+    }
+    for name, (rows, merged) in tables.items():
+        if _exists(spark, f"{path}/{name}"):
+            held = spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+            months = fetches.select("year", "month").distinct()
+            rows = held.join(months, ["year", "month"], "left_semi").select(*rows.columns).union(rows)
+        _write_months(stored(merged(rows), name), f"{path}/{name}")
+    return spark.read.schema(rows.schema).parquet(f"{path}/pages")
+
+
+def store_new_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The page store after loading every fetch: the keys of one current page per race."""
+    pages = store_pages(t.result_pages(spark, root), _out(spark, out, "page_store"))
+    return pages.select("race_id", "year", "month", "fetch_id", "fetched_at")
+
+
 # ---------------------------------------------------------------- extraction
 
 
@@ -165,7 +216,7 @@ def extract_pages_to_raw(spark: SparkSession, root: str, out: str | None = None,
     path = _out(spark, out, "raw")
     log = f"{path}/_committed"
     pages = t.result_pages(spark, root)
-    keys = p.current_fetches(pages.select("race_id", "fetch_id", "year", "fetched_at", "body")).select(
+    keys = p.latest_fetches(pages.filter(p.has_end_tag()).select("race_id", "fetch_id", "year", "fetched_at")).select(
         "race_id", "fetch_id", "year"
     ).checkpoint(eager=True)
     if _exists(spark, log):
@@ -270,12 +321,7 @@ def update_refresh(spark: SparkSession, root: str, out: str | None = None,
     """
     path = _out(spark, out, "refresh")
     pending = ingest.pending_months(spark, root, as_of)
-    host = ingest.manifest_host(spark, root)
-    manifest = m.write_month_manifests(t.listing_pages(spark, root), t.race_urls(spark, root), host)
-    manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(
-        f"{path}/manifests"
-    )
-    stored_manifest = spark.read.parquet(f"{path}/manifests")
+    stored_manifest = write_month_manifests(spark, root, f"{path}/manifests")
     frontier = m.fetch_frontier(m.read_manifests(stored_manifest), t.result_pages(spark, root))
     pending_years = pending_extraction_years(spark, root)
     status = extract_pages_to_raw(spark, root, f"{path}/raw")

@@ -78,12 +78,7 @@ def current_pages(decoded: DataFrame) -> DataFrame:
     A map-side-combinable ``max_by`` per race; one race refetched many times is reduced before
     the shuffle.
     """
-    usable = decoded.filter(is_usable("html"))
-    cols = [c for c in decoded.columns if c != "race_id"]
-    best = usable.groupBy("race_id").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_p")
-    )
-    return best.select("race_id", *[F.col(f"_p.{c}").alias(c) for c in cols])
+    return latest_fetches(decoded.filter(is_usable("html")))
 
 
 def current_fetches(pages: DataFrame) -> DataFrame:
@@ -92,9 +87,18 @@ def current_fetches(pages: DataFrame) -> DataFrame:
     The end tag is ASCII in every charset the site uses, so usability needs no decoding, and
     only the chosen fetch of each race is decoded later.
     """
-    usable = pages.filter(F.contains(F.col("body"), F.lit(END_TAG.encode("ascii"))))
+    return latest_fetches(pages.filter(has_end_tag()))
+
+
+def has_end_tag() -> F.Column:
+    """Whether a fetched body is usable; false without a body."""
+    return F.coalesce(F.contains(F.col("body"), F.lit(END_TAG.encode("ascii"))), F.lit(False))
+
+
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """Per race the row with the latest (fetched_at, fetch_id)."""
     cols = [c for c in pages.columns if c != "race_id"]
-    best = usable.groupBy("race_id").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_p"))
+    best = pages.groupBy("race_id").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_p"))
     return best.select("race_id", *[F.col(f"_p.{c}").alias(c) for c in cols])
 
 
