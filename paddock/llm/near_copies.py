@@ -3,12 +3,13 @@
 Each text becomes the sequence of its runs of five words.  A run that comes again is labelled with its
 occurrence, so every labelled run is unique.  A sketch takes the three labelled runs that a hash function puts
 first, and keeps them in the order of the text: texts share it only if they share all three and their order.
-Texts with a common sketch are candidates; each meets one pivot of every sketch, never all others.  Each text also
+Texts with a common sketch are candidates, and each first meets one pivot of every sketch.  Each text also
 has a parity: a bit for each of 256 classes of runs, set if it has an odd number of them.  Two parities differ in no
 more bits than the texts have different runs, so pairs that differ in too many are passed over without any loss.
 For the others, the two sequences are aligned inside the band that the wanted similarity leaves open.  Links that
-hold are joined into groups.  Where a sketch still holds several groups, further turns compare texts of different
-groups with many other pivots, until hardly any new link is found.
+hold are joined into groups.  Where a sketch still holds several groups, its texts are compared with all texts of
+other groups that have one of their rarest runs.  Two texts without such a run in common cannot be similar enough,
+so no link is left out, and texts that share only a template do not meet.
 
 Equal texts are one class from the start, and only one of them is compared.
 """
@@ -21,7 +22,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.joins import small
@@ -30,8 +32,7 @@ from paddock.session import stored
 
 RUN = 5  # words
 SIMILARITY = 0.8
-PIVOTS = 32  # documents that those of other groups meet for each sketch in a turn
-NEW_LINKS = 0.002  # another round follows one that brought more than this share of all links
+COUNTERS = 1 << 20  # runs are counted by the remainder of their hash
 LINKS_A_FILE = 1_000_000
 LEAST_RUNS = 3  # in a sketch; with fewer, a line that many texts share is often a sketch by itself
 SKETCHES = 19  # of texts with similarity 0.8, one in a million pairs has no common sketch
@@ -174,22 +175,90 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
 
 
-def candidates(members: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """(id, other): documents and pivots of their sketches that are in different groups and may be similar enough.
-
-    The first turn has one pivot for each sketch, the same for as many sketches as possible; later ones have many."""
-    keyed = members.select("id", "size", "group", *PARITY, F.explode("sketches").alias("key"))
-    first = F.xxhash64("id", "key", F.lit(turn)) if turn else F.xxhash64("id")
-    picks = [F.min_by(c, first).alias(f"other_{c}") for c in ("id", "size", "group", *PARITY)]
-    pivots = keyed.groupBy("key", F.pmod(first, F.lit(PIVOTS if turn else 1)).alias("part")).agg(*picks).drop("part")
+def alike(similarity: float) -> Column:
+    """Whether sizes and parities allow the similarity; true for every pair of texts that have it."""
     different = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITY)
     most = (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    alike = (different <= most) & (F.abs(F.col("size") - F.col("other_size")) <= most)
-    pairs = keyed.join(pivots, "key").where((F.col("group") != F.col("other_group")) & alike)
+    return (different <= most) & (F.abs(F.col("size") - F.col("other_size")) <= most)
+
+
+def pivot_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """(id, other): documents and the pivots of their sketches, the same for as many sketches as possible."""
+    keyed = members.select("id", "size", *PARITY, F.explode("sketches").alias("key"))
+    picks = [F.min_by(c, F.xxhash64("id")).alias(f"other_{c}") for c in ("id", "size", *PARITY)]
+    pairs = keyed.join(keyed.groupBy("key").agg(*picks), "key").where((F.col("id") != F.col("other_id")) & alike(similarity))
     pairs = stored(pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other")), "near-pairs")
     return pairs.distinct()
 
 
+def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        runs = np.frombuffer(b"".join(batch.column("runs").to_pylist()), np.uint32)
+        total += np.bincount(runs % COUNTERS, minlength=COUNTERS)
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"counter": pa.array(some), "n": pa.array(total[some])})
+
+
+def _rare_runs(batches: Iterator[pa.RecordBatch], counts: Broadcast, similarity: float) -> Iterator[pa.RecordBatch]:
+    """The rarest runs of each text, as many as it takes to hold one of any text with the similarity."""
+    for batch in batches:
+        parts = [np.frombuffer(x.as_py(), np.uint32) for x in batch.column("runs")]
+        size = np.array([len(x) for x in parts], np.int64)
+        runs, text = np.concatenate([np.zeros(0, np.uint32), *parts]), np.repeat(np.arange(len(parts)), size)
+        order = np.lexsort((runs, counts.value[runs % COUNTERS], text))
+        rank = np.arange(len(runs)) - np.repeat(np.cumsum(size) - size, size)
+        keep = rank <= size[text] * (1 - similarity) + 1e-6
+        yield pa.RecordBatch.from_pydict({
+            "id": batch.column("id").take(pa.array(text[keep])), "run": pa.array(runs[order][keep].astype(np.int64)),
+            "rank": pa.array(rank[keep])})
+
+
+def rare_runs(members: DataFrame, groups: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """(id, run, rank, size and parity): the rarest runs of all texts that share a sketch with another group.
+
+    In any one order of all runs, two similar texts have a common run among the first of each; with the rarest
+    runs first, few other texts have it.
+    """
+    keyed = in_groups(members, groups).select("id", "group", F.explode("sketches").alias("key"))
+    wanted = stored(in_several_groups(keyed, "key").select("id").distinct(), "open-texts")
+    texts = runs.join(small(wanted), "id")
+    counted = texts.select("runs").mapInArrow(_run_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    sent = members.sparkSession.sparkContext.broadcast(counts)
+    rare = texts.select("id", "runs").mapInArrow(partial(_rare_runs, counts=sent, similarity=similarity), "id long, run long, rank long")
+    return stored(rare.join(small(members.select("id", "size", *PARITY)), "id"), "rare-runs")
+
+
+def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the ``group`` of their ``id``."""
+    return rows.join(small(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
+
+
+def in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` stands in more than one group."""
+    keys = rows.groupBy(key).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return rows.join(keys.select(key), key)
+
+
+def rare_run_pairs(rare: DataFrame, groups: DataFrame, similarity: float, every: bool) -> DataFrame:
+    """(id, other): documents of different groups that have a rare run in common and may be similar enough.
+
+    Without ``every``, only pairs with one document of each run, which differs from run to run."""
+    rare = stored(in_several_groups(in_groups(rare, groups), "run"), "shared-rare-runs")
+    columns = [c for c in rare.columns if c != "run"]
+    if every:
+        other = rare.select("run", *(F.col(c).alias(f"other_{c}") for c in columns))
+    else:
+        other = rare.groupBy("run").agg(*(F.min_by(c, F.xxhash64("id", "run")).alias(f"other_{c}") for c in columns))
+    least = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6  # common runs
+    early = (F.col("rank") + least <= F.col("size")) & (F.col("other_rank") + least <= F.col("other_size"))
+    once = F.col("id") > F.col("other_id") if every else F.lit(True)
+    pairs = rare.join(other, "run").where(once & (F.col("group") != F.col("other_group")) & early & alike(similarity))
+    return stored(pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other")), "rare-pairs").distinct()
+
+
 def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(id, group): the smallest id of the group of each text that has near copies with larger ids.
 
@@ -204,20 +273,14 @@ def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY
     runs = stored(texts.join(small(wanted), "id").select("id", "text").mapInArrow(_sequences, "id long, runs binary"), "sequences")
     runs = small(runs, "length(runs)")
     other = small(runs.select(F.col("id").alias("other"), F.col("runs").alias("other_runs")), "length(other_runs)")
-    named, groups, total, turn = members.withColumn("group", F.col("id")), None, 0, 0
-    while True:
-        pairs = candidates(named, turn, similarity)
-        new = pairs.join(runs, "id").join(other, "other").select("id", "other", "runs", "other_runs").mapInArrow(
-            partial(_compared, similarity=similarity), "id long, other long")
-        new = stored(new, "near-links")
-        found = new.count()
-        total += found
-        if groups is None or found:
-            groups = components(new if groups is None else groups.toDF("id", "other").union(new))
-        if turn and found <= NEW_LINKS * total:
-            return groups
-        named = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-        turn += 1
+    links = lambda pairs: stored(pairs.join(runs, "id").join(other, "other").select("id", "other", "runs", "other_runs").mapInArrow(
+        partial(_compared, similarity=similarity), "id long, other long"), "near-links")
+    groups = components(links(pivot_pairs(members, similarity)))
+    rare = rare_runs(members, groups, runs, similarity)
+    for every in (False, True):  # the first joins large groups, so that few pairs are left for the second
+        found = links(rare_run_pairs(rare, groups, similarity, every))
+        groups = components(groups.toDF("id", "other").union(found))
+    return groups
 
 
 def group_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -63,6 +64,19 @@ def test_edited_copies(spark):
     assert got == grouped(links, [i for i, _ in docs])
 
 
+def test_copies_of_texts_with_a_common_template(spark):
+    rng, new = random.Random(8), itertools.count()
+    template, docs = [f"t{k}" for k in range(170)], []
+    for _ in range(1500):
+        base = template + [f"n{next(new)}" for _ in range(30)]
+        copy = list(base)
+        for k in range(4):
+            copy[10 + 40 * k + rng.randrange(30)] = f"n{next(new)}"
+        docs += [(len(docs), " ".join(base)), (len(docs) + 1, " ".join(copy))]
+    got = {r.id: r.group_id for r in group_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i, _ in docs}
+
+
 def test_alignment_follows_the_order():
     a = np.arange(100, dtype=np.uint32)
     assert aligned(a, a) == 1 and aligned(a, a[::-1]) < 0.8 and aligned(a, np.delete(a, [5, 50])) == 0.98
