@@ -4,9 +4,9 @@ Lines are a poor unit for this: a passage may begin in the middle of a line.  So
 winnowing puts a fingerprint: among all runs of five words in any window of 23, the one with the least hash.
 Wherever 50 words repeat, two fingerprints repeat with them, and so does the segment between the two.
 
-Equal segments are found by their hashes, and only their first occurrence is kept for each.  Neighbouring
-repeated segments of a document join into runs, whose ends are then extended word by word along the first
-occurrence.  A run of 50 words or more is deleted from the later document.
+Equal segments are found by their hashes.  Around those that several documents have, every run of 50 words is
+hashed, and it is deleted from all documents but the first that has it.  So it does not matter which earlier
+document has a passage, or whether others have a part of it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ WINDOW = 23  # fingerprints are at most so many words apart
 LEAST = 2 * WINDOW + GRAM - 1  # a repeated run of so many words always holds two fingerprints
 
 SEGMENTS = "id long, key long, pos int, size int, segment long"
-RUNS = "key long, start int, stop int, before_key long, before_pos int, after_key long, after_pos int"
+PASSAGES = "id long, key long, pos int, passage long"
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -54,6 +55,14 @@ def fingerprints(words: Words) -> np.ndarray:
     return np.flatnonzero(_sliding(around, WINDOW, np.maximum) == grams)
 
 
+def span_hashes(words: Words, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each ``begin`` to its ``end``."""
+    up = powers(BASE, len(words.hash) + 1)
+    down = powers(pow(BASE, -1, 1 << 64), len(words.hash) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(words.hash * up[:-1]))
+    return mixed((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64)).view(np.int64)
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, last, data, at in text_slices(batch.column("text")):
@@ -62,69 +71,43 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc = np.searchsorted(words.first, place, "right") - 1
             same = doc[1:] == doc[:-1]
             begin, end, doc = place[:-1][same], place[1:][same] + GRAM, doc[:-1][same]
-            up = powers(BASE, len(words.hash) + 1)
-            down = powers(pow(BASE, -1, 1 << 64), len(words.hash) + 1)
-            sums = np.append(np.uint64(0), np.cumsum(words.hash * up[:-1]))
-            value = mixed((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
             part = batch.slice(row, last - row)
             yield pa.RecordBatch.from_pydict({
                 "id": part.column("id").take(pa.array(doc)), "key": part.column("key").take(pa.array(doc)),
                 "pos": pa.array((begin - words.first[doc]).astype(np.int32)), "size": pa.array((end - begin).astype(np.int32)),
-                "segment": pa.array(value.view(np.int64))})
+                "segment": pa.array(span_hashes(words, begin, end))})
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins overlapping repeated segments of a document."""
-    for batch in batches:
-        lists = batch.column("hits")
-        hits = lists.flatten()
-        pos, size, key, first = (hits.field(k).to_numpy(zero_copy_only=False) for k in range(4))
-        doc = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-        order = np.lexsort((pos, doc))
-        pos, size, key, first, doc = pos[order], size[order], key[order], first[order], doc[order]
-        new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (pos[:-1] + size[:-1] - pos[1:] < GRAM)
-        a = np.flatnonzero(new)
-        b = np.append(a[1:], len(doc)) - 1
-        as_int = lambda x: pa.array(x.astype(np.int32))
-        yield pa.RecordBatch.from_pydict({
-            "key": batch.column("key").take(pa.array(doc[a])), "start": as_int(pos[a]), "stop": as_int(pos[b] + size[b]),
-            "before_key": pa.array(key[a]), "before_pos": as_int(first[a]),
-            "after_key": pa.array(key[b]), "after_pos": as_int(first[b] + size[b])})
-
-
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words next to the asked positions, nearest first: before a position, or from it on."""
-    reach = WINDOW + GRAM
+def _passages(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """All runs of ``least`` words that hold repeated segments and no others."""
     for batch in batches:
         for row, last, data, at in text_slices(batch.column("text")):
-            words, asked, found = words_of(data, at), batch.column("asked").slice(row, last - row), []
-            for k, places in enumerate(asked.to_pylist()):
-                mine = words.hash[words.first[k] : words.first[k + 1]]
-                key = batch.column("key")[row + k].as_py()
-                for place in places:
-                    p = place["pos"]
-                    near = mine[max(p - reach, 0) : p][::-1] if place["back"] else mine[p : p + reach]
-                    found.append({"key": key, "pos": p, "back": place["back"], "words": near.tobytes()})
-            yield pa.RecordBatch.from_pylist(found, pa.schema([("key", pa.int64()), ("pos", pa.int32()), ("back", pa.bool_()), ("words", pa.binary())]))
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
-
-
-def repeated_runs(words: np.ndarray, runs: list[dict], least: int) -> list[tuple[int, int]]:
-    """The runs of a document, extended at both ends and joined where they meet, that have ``least`` words."""
-    spans: list[tuple[int, int]] = []
-    for run in sorted(runs, key=lambda r: r["start"]):
-        start = run["start"] - _common(words[: run["start"]][::-1], np.frombuffer(run["before"], np.uint64))
-        stop = run["stop"] + _common(words[run["stop"] :], np.frombuffer(run["after"], np.uint64))
-        if spans and spans[-1][1] - start >= GRAM:
-            start, stop = spans[-1][0], max(stop, spans.pop()[1])
-        spans.append((start, stop))
-    return [(a, b) for a, b in spans if b - a >= least]
+            words, part = words_of(data, at), batch.slice(row, last - row)
+            lists = part.column("repeated")
+            doc = np.repeat(np.arange(last - row), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+            pos, size = (lists.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(2))
+            order = np.lexsort((pos, doc))
+            pos, size, doc = pos[order], size[order], doc[order]
+            new = np.ones(len(doc), bool)
+            new[1:] = (doc[1:] != doc[:-1]) | (pos[:-1] + size[:-1] - pos[1:] < GRAM)
+            a = np.flatnonzero(new)
+            b, doc = np.append(a[1:], len(doc)) - 1, doc[a]
+            begin = np.maximum(pos[a] - WINDOW + 1, 0)  # the next fingerprint is nearer than a word further
+            end = np.minimum(pos[b] + size[b] + WINDOW - 1, np.diff(words.first)[doc])
+            count = np.maximum(end - begin - least + 1, 0)
+            place = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+            doc = np.repeat(doc, count)
+            start = place + words.first[doc]
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column("id").take(pa.array(doc)), "key": part.column("key").take(pa.array(doc)),
+                "pos": pa.array(place.astype(np.int32)), "passage": pa.array(span_hashes(words, start, start + least))})
+
+
+def covered(places: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """The stretches that runs of ``least`` words from ``places`` on cover."""
+    places = np.unique(places)
+    new = np.flatnonzero(np.append(True, np.diff(places) > least))
+    return list(zip(places[new].tolist(), (places[np.append(new[1:], len(places)) - 1] + least).tolist()))
 
 
 def _without(batches: Iterator[pa.RecordBatch], text: str, least: int) -> Iterator[pa.RecordBatch]:
@@ -139,7 +122,7 @@ def _without(batches: Iterator[pa.RecordBatch], text: str, least: int) -> Iterat
                     first, end = words.first[k], words.first[k + 1]
                     raw, kept = data[at[k] : at[k + 1]], []
                     done = 0
-                    for a, b in repeated_runs(words.hash[first:end], runs[k].as_py(), least):
+                    for a, b in covered(runs[k].values.to_numpy(), least):
                         kept.append(raw[done : words.start[first + a] - at[k] if a else 0])
                         done = words.start[first + b] - at[k] if first + b < end else len(raw)
                         cut[k] += b - a
@@ -148,6 +131,12 @@ def _without(batches: Iterator[pa.RecordBatch], text: str, least: int) -> Iterat
             yield added(part, {text: texts, "words_deleted": pa.array(cut)}, ("_key", "_runs"))
 
 
+def in_several_documents(rows: DataFrame, value: str) -> DataFrame:
+    """The rows whose ``value`` several documents have, with the smallest id of these as ``first_id``."""
+    first = rows.groupBy(value).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("last_id > first_id")
+    return rows.join(first.drop("last_id"), value)
+
+
 def delete_repeated_passages(docs: DataFrame, text: str = "text", id: str = "doc_id", least: int = LEAST) -> DataFrame:
     """``docs`` without passages of ``least`` words or more that a document with a smaller id has too.
 
@@ -158,24 +147,13 @@ def delete_repeated_passages(docs: DataFrame, text: str = "text", id: str = "doc
     key = F.xxhash64(F.col(id), F.col(text))
     rows = docs.select(F.col(id).cast("long").alias("id"), key.alias("key"), F.col(text).alias("text"))
     segments = stored(rows.where("id is not null and text is not null").mapInArrow(_segments, SEGMENTS), "segments")
-    first = segments.groupBy("segment").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min_by("key", "id").alias("first_key"),
-        F.min_by("pos", "id").alias("first_pos")).where("last_id > first_id").drop("last_id")
-    hits = segments.join(first, "segment").where("id > first_id")
-    hits = hits.groupBy("key").agg(F.collect_list(F.struct("pos", "size", "first_key", "first_pos")).alias("hits"))
-    runs = stored(hits.mapInArrow(_runs, RUNS), "repeated-runs")
-
-    ends = runs.selectExpr("before_key as key", "before_pos as pos", "true as back").union(
-        runs.selectExpr("after_key as key", "after_pos as pos", "false as back")).distinct()
-    asked = stored(ends.groupBy("key").agg(F.collect_list(F.struct("pos", "back")).alias("asked")), "run-ends")
-    sources = rows.dropna().join(small(asked, "8 * size(asked)"), "key").select("key", "text", "asked")
-    words = stored(sources.mapInArrow(_contexts, "key long, pos int, back boolean, words binary").dropDuplicates(["key", "pos", "back"]), "run-contexts")
-    side = lambda name, back: words.where(F.col("back") == back).select(
-        F.col("key").alias(f"{name}_key"), F.col("pos").alias(f"{name}_pos"), F.col("words").alias(name))
-    runs = runs.join(side("before", True), ["before_key", "before_pos"]).join(side("after", False), ["after_key", "after_pos"])
-    runs = runs.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("_runs"))
-    runs = stored(runs.withColumnRenamed("key", "_key"), "extended-runs")
-    keyed = docs.withColumn("_key", key).join(small(runs, f"size(_runs) * {16 * (WINDOW + GRAM)}"), "_key", "left")
+    repeated = in_several_documents(segments, "segment").groupBy("key").agg(F.collect_list(F.struct("pos", "size")).alias("repeated"))
+    repeated = stored(repeated, "repeated-segments")
+    sources = rows.dropna().join(small(repeated, "8 * size(repeated)"), "key").select("id", "key", "text", "repeated")
+    passages = stored(sources.mapInArrow(partial(_passages, least=least), PASSAGES), "passages")
+    runs = in_several_documents(passages, "passage").where("id > first_id").groupBy("key").agg(F.collect_list("pos").alias("_runs"))
+    runs = small(stored(runs.withColumnRenamed("key", "_key"), "repeated-passages"), "4 * size(_runs)")
+    keyed = docs.withColumn("_key", key).join(runs, "_key", "left")
     return keyed.mapInArrow(partial(_without, text=text, least=least), widened(keyed.schema, "words_deleted int", ("_key", "_runs")))
 
 

@@ -39,11 +39,23 @@ def test_passages_anywhere_in_a_line(spark):
     df = spark.createDataFrame([(*d, "own") for d in docs], "doc_id long, text string, words_deleted string")
     got = delete_repeated_passages(df).collect()
     want = uncut(docs)
-    assert {r.doc_id: words(r.text) for r in got if r.doc_id != 11} == {i: w for i, w in want.items() if i != 11}
+    assert {r.doc_id: words(r.text) for r in got} == want
     assert all(r.words_deleted == len(words(dict(docs)[r.doc_id])) - len(words(r.text)) for r in got)
     assert next(r.text for r in got if r.doc_id == 8) == "" and next(r.text for r in got if r.doc_id == 1) == docs[0][1]
 
 
+def test_passages_with_a_part_in_an_earlier_document(spark):
+    rng = random.Random(4)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    docs = []
+    for _ in range(60):
+        whole = text(60)
+        for part in (" ".join(whole.split()[10:50]), whole, whole):
+            docs.append((len(docs), f"{text(40)} {part} {text(40)}"))
+    got = delete_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: words(r.text) for r in got} == uncut(docs)
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(100))
     rows = [(1, long), (1, long), (None, long), (2, None), (3, ""), (4, "..."), (5, long + " tail"), (5, "another text under the same id")]
@@ -58,5 +70,4 @@ def test_stored_documents(spark, small):
     want = uncut(docs)
     got = {r.doc_id: words(r.text) for r in documents_without_repeats(spark, small).collect()}
     assert len(got) == len(docs)
-    differ = sum(got[i] != want[i] for i in want)
-    assert differ <= 0.01 * len(docs)  # runs that are joined from several earlier documents
+    assert got == want
