@@ -3,7 +3,8 @@
 Two things tell page furniture from the article.  Markup names much of it: navigation, side columns,
 forms, adverts, reader comments.  The rest is found by repetition: every element's text is hashed, the
 hashes are counted per host, and an element that stands on most pages of a host is part of its template
-and is left out everywhere there.
+and is left out everywhere there.  Pages count once if all their other text is the same, so an article
+that a host shows under many addresses is no template.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from paddock.llm.urls import host
 from paddock.llm.words import added, widened
 from paddock.session import stored
 
-TEMPLATE_PAGES = 10  # a template element stands on at least this many pages of its host,
+TEMPLATE_PAGES = 10  # a template element stands on at least this many different pages of its host,
 TEMPLATE_SHARE = 0.5  # and on this share of them
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -142,12 +143,19 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def element_hashes(page: Page) -> list[tuple[int, int, int, bool]]:
-    """(hash of its text, first block, block after the last, whether no earlier element has this text)."""
-    seen, out = set(), []
+def element_hashes(page: Page) -> list[tuple[int | None, int, int, bool, int]]:
+    """(hash of its text, first block, block after the last, whether no earlier element has this text, hash of the
+    page's other text) of all elements, and first the same of nothing, with None for its hash."""
+    before, after = [0], [0]  # hashes of the first blocks, and of the last
+    for _, text in page.blocks:
+        before.append(xxhash.xxh3_64_intdigest(text, before[-1]))
+    for _, text in reversed(page.blocks):
+        after.append(xxhash.xxh3_64_intdigest(text, after[-1]))
+    other = lambda a, b: xxhash.xxh3_64_intdigest(f"{before[a]} {after[len(page.blocks) - b]}") - (1 << 63)
+    seen, out = set(), [(None, 0, 0, True, other(0, 0))]
     for a, b in sorted(page.elements):
         value = xxhash.xxh3_64_intdigest("\n".join(t for _, t in page.blocks[a:b])) - (1 << 63)
-        out.append((value, a, b, value not in seen))
+        out.append((value, a, b, value not in seen, other(a, b)))
         seen.add(value)
     return out
 
@@ -163,9 +171,9 @@ def main_text(page: Page, template: list[tuple[int, int]] = ()) -> str:
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [(k, *x) for k, html in enumerate(batch.column("_html")) for x in element_hashes(Page(html.as_py() or ""))]
-        source, value, first, last, leading = zip(*rows) if rows else ((),) * 5
+        source, value, first, last, leading, other = zip(*rows) if rows else ((),) * 6
         new = {"hash": pa.array(value, pa.int64()), "first": pa.array(first, pa.int32()),
-               "last": pa.array(last, pa.int32()), "leading": pa.array(leading, pa.bool_())}
+               "last": pa.array(last, pa.int32()), "leading": pa.array(leading, pa.bool_()), "other": pa.array(other, pa.int64())}
         yield added(batch.drop_columns(["_html"]).take(pa.array(source, pa.int64())), new)
 
 
@@ -182,10 +190,10 @@ def template_elements(pages: DataFrame, least: int = TEMPLATE_PAGES, share: floa
 
     ``pages`` has ``_key``, ``_host`` and ``_html``.
     """
-    rows = pages.mapInArrow(_elements, widened(pages.schema, "hash long, first int, last int, leading boolean", ("_html",)))
+    rows = pages.mapInArrow(_elements, widened(pages.schema, "hash long, first int, last int, leading boolean, other long", ("_html",)))
     rows = stored(rows, "page-elements")
-    total = pages.groupBy("_host").agg(F.count("*").alias("pages"))
-    seen = rows.where("leading").groupBy("_host", "hash").agg(F.count("*").alias("n"))
+    seen = rows.where("leading").groupBy("_host", "hash").agg(F.count_distinct("other").alias("n"))
+    total = seen.where("hash is null").select("_host", F.col("n").alias("pages"))
     often = seen.where(F.col("n") >= least)
     often = often.join(total, "_host").where(F.col("n") >= share * F.col("pages")).select("_host", "hash")
     return rows.join(often, ["_host", "hash"]).groupBy("_key").agg(

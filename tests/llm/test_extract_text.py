@@ -38,6 +38,13 @@ def test_elements_on_most_pages_of_a_host_are_left_out(spark):
     assert extract_text(df.where("page_id > 99")).count() == 0
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    page = lambda story: f"<div><p>Made by us</p></div><div><p>{story}</p></div>"
+    stories = ["Copied story"] * 30 + [f"Story {i}" for i in range(12)]
+    df = spark.createDataFrame([(i, f"http://a.example/{i}", page(x)) for i, x in enumerate(stories)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(df).collect()} == dict(enumerate(stories))
+
+
 def test_stored_pages_give_back_the_documents_they_show(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("text").collect()
     known = {"\n".join(x for x in (" ".join(line.split()) for line in (d.text or "").split("\n")) if x) for d in docs}
