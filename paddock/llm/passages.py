@@ -6,7 +6,7 @@ Wherever 50 words repeat, two fingerprints repeat with them, and so does the seg
 
 Equal segments are found by their hashes.  Around those that several documents have, every run of 50 words is
 hashed, and it is deleted from all documents but the first that has it.  So it does not matter which earlier
-document has a passage, or whether others have a part of it.
+document has a passage, or whether others have a part of it.  Copies of a whole text go without that search.
 """
 
 from __future__ import annotations
@@ -105,6 +105,8 @@ def _passages(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
 
 def covered(places: np.ndarray, least: int) -> list[tuple[int, int]]:
     """The stretches that runs of ``least`` words from ``places`` on cover."""
+    if not len(places):
+        return []
     places = np.unique(places)
     new = np.flatnonzero(np.append(True, np.diff(places) > least))
     return list(zip(places[new].tolist(), (places[np.append(new[1:], len(places)) - 1] + least).tolist()))
@@ -122,7 +124,10 @@ def _without(batches: Iterator[pa.RecordBatch], text: str, least: int) -> Iterat
                     first, end = words.first[k], words.first[k + 1]
                     raw, kept = data[at[k] : at[k + 1]], []
                     done = 0
-                    for a, b in covered(runs[k].values.to_numpy(), least):
+                    places = runs[k].values.to_numpy()
+                    if not len(places):  # a copy of a whole text
+                        places = np.arange(max(end - first - least + 1, 0))
+                    for a, b in covered(places, least):
                         kept.append(raw[done : words.start[first + a] - at[k] if a else 0])
                         done = words.start[first + b] - at[k] if first + b < end else len(raw)
                         cut[k] += b - a
@@ -146,12 +151,17 @@ def delete_repeated_passages(docs: DataFrame, text: str = "text", id: str = "doc
     """
     key = F.xxhash64(F.col(id), F.col(text))
     rows = docs.select(F.col(id).cast("long").alias("id"), key.alias("key"), F.col(text).alias("text"))
-    segments = stored(rows.where("id is not null and text is not null").mapInArrow(_segments, SEGMENTS), "segments")
+    rows = rows.dropna()
+    texts = rows.select("id", "key", F.struct(F.xxhash64("text"), F.hash("text")).alias("same"))
+    copies = stored(in_several_documents(texts, "same").where("id > first_id").select("key").distinct(), "copied-texts")
+    rows = rows.join(small(copies), "key", "left_anti").select("id", "key", "text")
+    segments = stored(rows.mapInArrow(_segments, SEGMENTS), "segments")
     repeated = in_several_documents(segments, "segment").groupBy("key").agg(F.collect_list(F.struct("pos", "size")).alias("repeated"))
     repeated = stored(repeated, "repeated-segments")
-    sources = rows.dropna().join(small(repeated, "8 * size(repeated)"), "key").select("id", "key", "text", "repeated")
+    sources = rows.join(small(repeated, "8 * size(repeated)"), "key").select("id", "key", "text", "repeated")
     passages = stored(sources.mapInArrow(partial(_passages, least=least), PASSAGES), "passages")
     runs = in_several_documents(passages, "passage").where("id > first_id").groupBy("key").agg(F.collect_list("pos").alias("_runs"))
+    runs = runs.union(copies.select("key", F.array().cast("array<int>")))
     runs = small(stored(runs.withColumnRenamed("key", "_key"), "repeated-passages"), "4 * size(_runs)")
     keyed = docs.withColumn("_key", key).join(runs, "_key", "left")
     return keyed.mapInArrow(partial(_without, text=text, least=least), widened(keyed.schema, "words_deleted int", ("_key", "_runs")))
