@@ -33,7 +33,7 @@ from paddock.session import stored
 RUN = 5  # words
 SIMILARITY = 0.8
 COUNTERS = 1 << 20  # runs are counted by the remainder of their hash
-LINKS_A_FILE = 1_000_000
+LINKS_A_TASK = 1_000_000
 LEAST_RUNS = 3  # in a sketch; with fewer, a line that many texts share is often a sketch by itself
 SKETCHES = 19  # of texts with similarity 0.8, one in a million pairs has no common sketch
 PARITY = [f"parity{k}" for k in range(4)]  # 64 bits each
@@ -152,27 +152,49 @@ def _compared(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[
         yield batch.select(["id", "other"]).take(pa.array(keep, pa.int64()))
 
 
-def components(links: DataFrame) -> DataFrame:
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each id of this task's links, beside the smallest one that these links connect it with."""
+    parts = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
+    ids, ends = np.unique(np.concatenate([np.zeros(0, np.int64), *(x for part in parts for x in part)]), return_inverse=True)
+    a, b, at = [], [], 0
+    for x, y in parts:
+        a.append(ends[at : at + len(x)])
+        b.append(ends[at + len(x) : at + len(x) + len(y)])
+        at += len(x) + len(y)
+    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+    root = np.arange(len(ids))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    hang = root != np.arange(len(ids))
+    yield pa.RecordBatch.from_pydict({"a": pa.array(ids[hang]), "b": pa.array(ids[root[hang]])})
+
+
+def components(links: DataFrame, links_a_task: int = LINKS_A_TASK) -> DataFrame:
     """(id, group): the smallest id that each linked id is connected with.  ``links`` has ``id`` and ``other``.
 
-    Each round first ties the larger neighbours of an id to its smallest one, then the smaller; paths get
-    shorter by a constant factor until every id hangs on the smallest of its group and on nothing else.
+    Each task first joins the links that it has, about ``links_a_task`` of them.  What spreads over several tasks
+    comes together in rounds: each ties the larger neighbours of an id to its smallest one, then the smaller; paths
+    get shorter by a constant factor until every id hangs on the smallest of its group and on nothing else.
     """
-    files = 1 + links.count() // LINKS_A_FILE
+    tasks = 1 + links.count() // links_a_task
     edges = links.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
-    unsettled = 1
-    while unsettled:
+    while True:
+        edges = stored(edges.coalesce(tasks).mapInArrow(_stars, "a long, b long"), "links")
+        ends = edges.selectExpr("a as id", "1 as up", "0 as down").union(edges.selectExpr("b", "0", "1"))
+        ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if tasks == 1 or ends.where("up + down > 1 and up > 0").isEmpty():
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         far = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         far = far.where("a > b").distinct()
         least = far.groupBy("a").agg(F.min("b").alias("m"))
         near = far.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
-        edges = stored(near.union(least.select("a", F.col("m").alias("b"))).distinct().coalesce(files), "links")
-        ends = edges.selectExpr("a as id", "1 as up", "0 as down").union(edges.selectExpr("b", "0", "1"))
-        ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-        unsettled = ends.where("up + down > 1 and up > 0").count()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
+        edges = near.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
 def alike(similarity: float) -> Column:

@@ -88,9 +88,10 @@ def test_components(spark):
     links = [(k, k + 1) for k in range(60)] + [(rng.randrange(100, 300), rng.randrange(100, 300)) for _ in range(90)] + [(500, k) for k in range(400, 480)]
     links = [(a, b) for a, b in links if a != b]
     ids = sorted({i for link in links for i in link})
-    got = {r.id: r.group for r in components(spark.createDataFrame(links, "id long, other long")).collect()}
     want = grouped(links, ids)
-    assert got == {i: g for i, g in want.items() if i != g}
+    for links_a_task in (20, 1_000_000):
+        got = [(r.id, r.group) for r in components(spark.createDataFrame(links, "id long, other long"), links_a_task).collect()]
+        assert sorted(got) == sorted((i, g) for i, g in want.items() if i != g)
 
 
 def test_odd_rows(spark):
