@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +30,33 @@ from paddock.llm.words import added, text_slices, widened
 from paddock.session import stored
 
 LENGTH = 2048
+PLACED = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 END = 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
+LONG_SPACE = re.compile(r"\s{1000}")
 
 
-def encoder(folder: str):
-    """The byte-level tokenizer of ``byte_bpe_50k`` in ``folder``.  It is read from the rank file: that gives
-    the same ids as the JSON file and takes a seventh of the time.  Special tokens in a text are plain text."""
+def encoder(folder: str) -> Callable[[str], list[int]]:
+    """The byte-level tokenizer of ``byte_bpe_50k`` in ``folder``, without an end token.
+
+    The rank file gives the same ids as the JSON file in a seventh of the time, but its splitting pattern fails on very
+    long white space; texts that have it go through the JSON file.  ``<|endoftext|>`` in a text is one token.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    plain = cache(lambda: Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")))
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return plain().encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def cut_points(n: int, length: int) -> list[int]:
@@ -48,7 +65,7 @@ def cut_points(n: int, length: int) -> list[int]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], text: str, folder: str, length: int, end: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(folder).encode_ordinary
+    encode = encoder(folder)
     seen = np.zeros(length + 1, np.int64)  # pieces of each length so far in this task
     part = TaskContext.get().partitionId()
     for batch in batches:
@@ -173,7 +190,8 @@ def pack(docs: DataFrame, tokenizer_dir: str, text: str = "text", length: int =
     ranked = cut.join(parts.select("_part", "length", "before"), ["_part", "length"])
     ranked = ranked.select(*[c for c in cut.columns if c != "_rank"], (F.col("_rank") + F.col("before")).alias("_rank"))
     schema = widened(ranked.schema, "sequence_id long, offset long", ("_part", "_rank"))
-    return ranked.mapInArrow(lambda b: _placed(b, table.value), schema)
+    packed = ranked.mapInArrow(lambda b: _placed(b, table.value), schema)
+    return packed.select(*[c for c in docs.columns if c != text and c not in PLACED], *PLACED)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

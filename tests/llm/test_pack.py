@@ -55,13 +55,14 @@ def check(packed, docs, length):
 
 
 def test_odd_texts(spark):
-    docs = [(1, None), (2, ""), (3, "hello world " * 40), (4, "a"), (5, "\n\n é <|end|> " * 9), (6, "x" * 3000), (7, "1 2 3")]
+    docs = [(1, None), (2, ""), (3, "hello world " * 40), (4, "a"), (5, "\n\n é <|end|> " * 9), (6, "x" * 3000), (7, "1 2 3"),
+            (8, "a <|endoftext|> b<|endoftext|>"), (9, "end" + " " * 2_000_000 + "of \n" + "\n" * 5000)]
     df = spark.createDataFrame([(*d, "kept") for d in docs], "doc_id long, text string, offset string")
     packed = pack(df, TOKENIZERS, length=64)
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     check(packed, docs, 64)
     assert pack(df.union(df), TOKENIZERS, length=64).count() == 2 * packed.count()
-    assert pack(df.where("doc_id > 9"), TOKENIZERS).count() == 0
+    assert pack(df.where("doc_id > 99"), TOKENIZERS).count() == 0
 
 
 def test_stored_documents_fill_their_sequences(spark, small):
