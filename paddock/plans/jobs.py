@@ -22,8 +22,10 @@ from paddock.session import stored, work_path
 from paddock.sources import manifests as m
 from paddock.sources import pages as p
 from paddock.sources import tables as t
+from paddock.sources.versions import commits, publish, read_version
 
 STATUS_COLUMNS = ["race_id", "fetch_id", "year", "status", "n_runners", "error"]
+STATUS_SCHEMA = "race_id string, fetch_id bigint, year int, status string, n_runners int, error string"
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -176,10 +178,6 @@ def raw_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return races, runners, status
 
 
-def _write_year_partitions(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
-
-
 PAGES_PER_COMMIT = 1_000_000
 
 
@@ -198,50 +196,51 @@ def commit_groups(year_pages: list[tuple[int, int]], pages_per_commit: int) -> l
     return groups
 
 
+def parsed_pages(pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """The fetches named by ``keys`` (race_id, fetch_id), decoded and parsed; no other page is decoded or shuffled."""
+    chosen = pages.join(keys.select("race_id", "fetch_id"), ["race_id", "fetch_id"], "left_semi")
+    html = p.decode_pages(chosen).select("race_id", "fetch_id", "year", "month", "fetched_at", "html")
+    return x.parse_pages(html)
+
+
+def current_keys(pages: DataFrame) -> DataFrame:
+    """Key, year and time of each race's latest usable fetch, chosen on the raw bytes without moving them."""
+    return p.latest_fetches(pages.filter(p.has_end_tag()).select("race_id", "fetch_id", "year", "fetched_at"))
+
+
 def extract_pages_to_raw(spark: SparkSession, root: str, out: str | None = None,
                          stop_after: int | None = None, pages_per_commit: int = PAGES_PER_COMMIT) -> DataFrame:
-    """Parses every current page once into raw race and runner tables partitioned by year.
-
-    Work is committed in groups of whole page years of about ``pages_per_commit`` pages: the
-    group's raw races, raw runners and quarantined error pages are written with dynamic partition
-    overwrite (only those years are replaced), then the group's status rows are written to the
-    commit log.  A restart skips every year whose current pages are all in the log, so committed
-    pages are not parsed again, and a group that stopped half-way is written again whole.
-    ``stop_after`` ends the run after that many commits (used to exercise a restart).  Returns
-    the status table of the current pages.
-
-    Each race's current fetch is chosen on the raw bytes; page text is decoded and parsed one
-    commit group at a time, so the decoded corpus is never written out whole.
+    """Parses every current page once into raw race and runner tables by year.
+
+    The work is done in groups of whole page years of about ``pages_per_commit`` pages.  A group's races, runners, set-aside
+    pages and status rows are published together, so readers see a year as it was before or as it is now, never a part of
+    it (see :mod:`paddock.sources.versions`).  A restart goes on with the years whose pages are not all published; a page
+    that a later fetch has repaired leaves ``quarantine`` with its year's next version.  ``stop_after`` ends the run after
+    that many groups.  Returns the status table of the current pages.
     """
     path = _out(spark, out, "raw")
-    log = f"{path}/_committed"
-    pages = t.result_pages(spark, root)
-    keys = p.latest_fetches(pages.filter(p.has_end_tag()).select("race_id", "fetch_id", "year", "fetched_at")).select(
-        "race_id", "fetch_id", "year"
-    ).checkpoint(eager=True)
-    if _exists(spark, log):
-        done = spark.read.parquet(log).select("race_id", "fetch_id")
-        todo = keys.join(done, ["race_id", "fetch_id"], "left_anti").select("year").distinct()
-        todo = keys.join(todo, "year", "left_semi")
-    else:
-        todo = keys
+    extract_fetches(spark, t.result_pages(spark, root), path, stop_after, pages_per_commit)
+    status = read_version(spark, path, "status")
+    return spark.createDataFrame([], STATUS_SCHEMA) if status is None else status.select(*STATUS_COLUMNS)
+
+
+def extract_fetches(spark: SparkSession, pages: DataFrame, path: str, stop_after: int | None = None,
+                    pages_per_commit: int = PAGES_PER_COMMIT, label: str | None = None) -> None:
+    """Brings the raw tables published in ``path`` up to date with ``pages``, which holds all fetches so far."""
+    keys = current_keys(pages).select("race_id", "fetch_id", "year").checkpoint(eager=True)
+    done = read_version(spark, path, "status")
+    counts = keys.groupBy("year").agg(F.count("*").alias("n"))
+    if done is not None:
+        both = [df.select("race_id", "fetch_id", "year") for df in (keys, done)]
+        changed = both[0].exceptAll(both[1]).union(both[1].exceptAll(both[0])).select("year").distinct()
+        counts = changed.join(counts, "year", "left").na.fill(0, ["n"])
     # One row per calendar year of races: a bounded list that drives the commit loop.
-    year_pages = [(r["year"], r["n"]) for r in todo.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()]
-    for i, years in enumerate(commit_groups(year_pages, pages_per_commit)):
-        if stop_after is not None and i >= stop_after:
-            break
-        # The year filter reaches the scan; only each race's current fetch is decoded.
-        group = p.current_fetches(pages.filter(F.col("year").isin(years)))
-        html = p.decode_pages(group).select("race_id", "fetch_id", "year", "month", "fetched_at", "html")
-        parsed = x.parse_pages(html).checkpoint(eager=True)
-        races, runners, status = raw_tables(parsed)
-        _write_year_partitions(races, f"{path}/raw_races")
-        _write_year_partitions(runners, f"{path}/raw_runners")
+    year_pages = [(r["year"], r["n"]) for r in counts.collect()]
+    for years in commit_groups(year_pages, pages_per_commit)[:stop_after]:
+        of_years = F.col("year").isin(years)  # reaches the scan
+        races, runners, status = raw_tables(parsed_pages(pages.filter(of_years), keys.filter(of_years)).checkpoint(eager=True))
         errors = status.filter(F.col("status") == "error").select("race_id", "fetch_id", "error", "year")
-        _write_year_partitions(errors, f"{path}/quarantine")
-        _write_year_partitions(status, log)
-    committed = spark.read.parquet(log) if _exists(spark, log) else keys.limit(0)
-    return committed.join(keys.select("race_id", "fetch_id"), ["race_id", "fetch_id"], "left_semi").select(*STATUS_COLUMNS)
+        publish(spark, path, {"raw_races": races, "raw_runners": runners, "quarantine": errors, "status": status}, "year", years, label)
 
 
 def resume_extraction(spark: SparkSession, root: str, out: str | None = None,
@@ -267,8 +266,8 @@ def current_page_count(spark: SparkSession, root: str) -> int:
 
 def pages_to_raw(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(raw races, raw runners, status) of the current pages, without writing."""
-    current = p.current_pages(p.decode_pages(t.result_pages(spark, root)))
-    return raw_tables(x.parse_pages(current))
+    pages = t.result_pages(spark, root)
+    return raw_tables(parsed_pages(pages, current_keys(pages)))
 
 
 def extraction_status(spark: SparkSession, root: str) -> DataFrame:
@@ -286,25 +285,27 @@ def merge_clean_races(existing: DataFrame, new: DataFrame) -> DataFrame:
     """One row per race_id of either table; a race in both takes the new row.  Idempotent: merging
     the same new rows again gives the same table."""
     incoming = new.withColumn("from_pages", F.lit(True))
-    kept = existing.join(new.select("race_id"), "race_id", "left_anti").withColumn("from_pages", F.lit(False))
+    kept = existing.join(new.select("race_id"), "race_id", "left_anti")
     return kept.unionByName(incoming.select(*kept.columns))
 
 
 def upsert_clean_races(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merges races cleaned from the current pages into the stored clean race table.
 
-    The table is read, merged by race_id, staged in the checkpoint folder (a table cannot be
-    overwritten while it is being read) and written back in place.
+    The table is published by year of the race date: only years that new rows come from or go to are written, and
+    readers see the old table until all of them are.
     """
     path = _out(spark, out, "clean_races_table")
-    if not _exists(spark, path):
-        cleaning.clean_races(spark, root).write.mode("overwrite").parquet(path)
-    existing = spark.read.parquet(path).drop("from_pages")
-    raw_from_pages = pages_to_raw(spark, root)[0].drop("year")
-    new = c.clean_races(raw_from_pages)
-    merged = merge_clean_races(existing, new).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+    by_year = lambda races: races.withColumn("year", F.year("date"))
+    if read_version(spark, path, "clean_races") is None:
+        publish(spark, path, {"clean_races": by_year(cleaning.clean_races(spark, root).withColumn("from_pages", F.lit(False)))}, "year")
+    existing = read_version(spark, path, "clean_races")
+    new = by_year(c.clean_races(pages_to_raw(spark, root)[0].drop("year"))).checkpoint(eager=True)
+    touched = existing.join(new.select("race_id"), "race_id", "left_semi").select("year").union(new.select("year")).distinct()
+    years = [r["year"] for r in touched.collect()]  # calendar years of races
+    old = read_version(spark, path, "clean_races", only=years)
+    publish(spark, path, {"clean_races": merge_clean_races(old, new)}, "year", years)
+    return read_version(spark, path, "clean_races").select(*UPSERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- refresh

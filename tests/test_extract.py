@@ -11,6 +11,7 @@ import datetime as dt
 import pytest
 
 from paddock.plans import jobs, pages
+from paddock.sources.versions import read_version
 
 NB = "&nbsp;/&nbsp;"
 
@@ -129,9 +130,9 @@ def test_whole_job_sets_bad_pages_aside(spark, store, tmp_path):
     assert status["201810010316"].status == "error" and status["201810010316"].error == "payouts"
     assert status["201810010311"].status == "ok" and status["201810010311"].n_runners == 5
     assert status["201810010314"].fetch_id == 4 and status["201810010315"].fetch_id == 7
-    races = spark.read.parquet(str(tmp_path / "raw" / "raw_races"))
+    races = read_version(spark, str(tmp_path / "raw"), "raw_races")
     assert sorted(r.race_id for r in races.collect()) == [f"20181001031{i}" for i in range(1, 6)]
-    quarantine = spark.read.parquet(str(tmp_path / "raw" / "quarantine")).collect()
+    quarantine = read_version(spark, str(tmp_path / "raw"), "quarantine").collect()
     assert [(r.race_id, r.fetch_id, r.error) for r in quarantine] == [("201810010316", 8, "payouts")]
 
 
@@ -139,6 +140,18 @@ def test_restarted_job_equals_one_run(spark, store, tmp_path):
     once = sorted(map(tuple, jobs.extract_pages_to_raw(spark, store, out=str(tmp_path / "once")).collect()))
     resumed = sorted(map(tuple, jobs.resume_extraction(spark, store, out=str(tmp_path / "twice")).collect()))
     assert once == resumed
-    a = spark.read.parquet(str(tmp_path / "once" / "raw_runners"))
-    b = spark.read.parquet(str(tmp_path / "twice" / "raw_runners"))
+    a = read_version(spark, str(tmp_path / "once"), "raw_runners")
+    b = read_version(spark, str(tmp_path / "twice"), "raw_runners")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_repaired_page_leaves_quarantine(spark, store, tmp_path):
+    fetches, out = spark.read.parquet(f"{store}/result_pages.parquet"), str(tmp_path / "raw")
+    jobs.extract_fetches(spark, fetches, out)
+    assert read_version(spark, out, "quarantine").count() == 1
+    body = bytearray(render(RUNNERS, FULL_PAY1, PAY2).encode())
+    repaired = [(99, "201810010316", 2018, 3, dt.datetime(2018, 4, 1), "UTF-8", body)]
+    jobs.extract_fetches(spark, fetches.union(spark.createDataFrame(repaired, fetches.schema)), out)
+    assert read_version(spark, out, "quarantine").count() == 0
+    assert read_version(spark, out, "raw_races").where("race_id = '201810010316'").count() == 1
+    assert read_version(spark, out, "quarantine", version=1).count() == 1
