@@ -132,11 +132,7 @@ def collect_vocabulary(vocab: DataFrame) -> list:
 
 
 def build_features(spark: SparkSession, root: str, vocab_rows: list | None = None) -> DataFrame:
-    """One wide row per runner of a warm race: keys, labels, sex flags, pre-race fields, one-hot
-    race conditions, and the five lags of the pre-race block, the outcomes and the day gaps.
-
-    Lags are taken over all starts, cold-start races included; those races are dropped only after,
-    and every remaining gap becomes 0.
+    """One wide row per runner of a warm race, over all stored races (see :func:`features_of`).
 
     The clean race and runner tables are each computed once and checkpointed to the shared
     folder: every later branch (vocabulary, race columns, history, fills) reads them instead of
@@ -145,12 +141,23 @@ def build_features(spark: SparkSession, root: str, vocab_rows: list | None = Non
     races = clean_races(spark, root).checkpoint(eager=True)
     if vocab_rows is None:
         vocab_rows = collect_vocabulary(vocabulary(races))
+    hot = hot_horses(spark, root)
+    cleaned = c.clean_runners(t.raw_runners(spark, root), races).checkpoint(eager=True)
+    return features_of(cleaned, races, vocab_rows, hot)
+
+
+def features_of(cleaned: DataFrame, races: DataFrame, vocab_rows: list, hot: DataFrame | None = None) -> DataFrame:
+    """One wide row per runner of a warm race: keys, labels, sex flags, pre-race fields, one-hot
+    race conditions, and the five lags of the pre-race block, the outcomes and the day gaps.
+
+    ``cleaned`` must hold all starts of each of its horses.  Lags are taken over all of them, cold-start races
+    included; those races are dropped only after, and every remaining gap becomes 0.  Values that ``vocab_rows`` lacks
+    have no indicator, and indicators of values that no race has are 0.
+    """
     race_cols = races.select(
         "race_id", "ground_status", "total_horse_number", "is_obstacle", "weather_rain", "weather_snow",
         *ONE_HOT_SOURCES,
     )
-    hot = hot_horses(spark, root)
-    cleaned = c.clean_runners(t.raw_runners(spark, root), races).checkpoint(eager=True)
     runners = cleaned.join(race_cols, "race_id")
     runners = h.same_as_previous(h.days_since_previous(runners, hot=hot), h.CONNECTIONS, hot=hot)
     onehot = one_hot_columns(vocab_rows)

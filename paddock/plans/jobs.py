@@ -22,7 +22,7 @@ from paddock.session import stored, work_path
 from paddock.sources import manifests as m
 from paddock.sources import pages as p
 from paddock.sources import tables as t
-from paddock.sources.versions import commits, publish, read_version
+from paddock.sources.versions import Change, publish, read_version
 
 STATUS_COLUMNS = ["race_id", "fetch_id", "year", "status", "n_runners", "error"]
 STATUS_SCHEMA = "race_id string, fetch_id bigint, year int, status string, n_runners int, error string"
@@ -240,7 +240,8 @@ def extract_fetches(spark: SparkSession, pages: DataFrame, path: str, stop_after
         of_years = F.col("year").isin(years)  # reaches the scan
         races, runners, status = raw_tables(parsed_pages(pages.filter(of_years), keys.filter(of_years)).checkpoint(eager=True))
         errors = status.filter(F.col("status") == "error").select("race_id", "fetch_id", "error", "year")
-        publish(spark, path, {"raw_races": races, "raw_runners": runners, "quarantine": errors, "status": status}, "year", years, label)
+        tables = {"raw_races": races, "raw_runners": runners, "quarantine": errors, "status": status}
+        publish(spark, path, {name: Change(rows, "year", years) for name, rows in tables.items()}, label)
 
 
 def resume_extraction(spark: SparkSession, root: str, out: str | None = None,
@@ -298,13 +299,14 @@ def upsert_clean_races(spark: SparkSession, root: str, out: str | None = None) -
     path = _out(spark, out, "clean_races_table")
     by_year = lambda races: races.withColumn("year", F.year("date"))
     if read_version(spark, path, "clean_races") is None:
-        publish(spark, path, {"clean_races": by_year(cleaning.clean_races(spark, root).withColumn("from_pages", F.lit(False)))}, "year")
+        races = by_year(cleaning.clean_races(spark, root)).withColumn("from_pages", F.lit(False))
+        publish(spark, path, {"clean_races": Change(races, "year")})
     existing = read_version(spark, path, "clean_races")
     new = by_year(c.clean_races(pages_to_raw(spark, root)[0].drop("year"))).checkpoint(eager=True)
     touched = existing.join(new.select("race_id"), "race_id", "left_semi").select("year").union(new.select("year")).distinct()
     years = [r["year"] for r in touched.collect()]  # calendar years of races
     old = read_version(spark, path, "clean_races", only=years)
-    publish(spark, path, {"clean_races": merge_clean_races(old, new)}, "year", years)
+    publish(spark, path, {"clean_races": Change(merge_clean_races(old, new), "year", years)})
     return read_version(spark, path, "clean_races").select(*UPSERT_COLUMNS)
 
 
