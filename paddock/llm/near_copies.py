@@ -281,6 +281,16 @@ def rare_run_pairs(rare: DataFrame, groups: DataFrame, similarity: float, every:
     return stored(pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other")), "rare-pairs").distinct()
 
 
+def similar_pairs(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The (id, other) in ``pairs`` whose sequences are similar enough; only the sequences of texts in pairs move."""
+    pairs = stored(pairs, "pairs-to-compare")
+    ids = pairs.select("id").union(pairs.select("other")).distinct()
+    own = small(runs.join(small(ids), "id"), "length(runs)")
+    other = own.select(F.col("id").alias("other"), F.col("runs").alias("other_runs"))
+    both = pairs.join(own, "id").join(other, "other").select("id", "other", "runs", "other_runs")
+    return stored(both.mapInArrow(partial(_compared, similarity=similarity), "id long, other long"), "near-links")
+
+
 def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(id, group): the smallest id of the group of each text that has near copies with larger ids.
 
@@ -293,10 +303,7 @@ def near_groups(texts: DataFrame, ids: DataFrame, similarity: float = SIMILARITY
     wanted = stored(keyed.join(shared.select("key"), "key").select("id").distinct(), "candidate-texts")
     members = stored(found.join(small(wanted), "id"), "sketch-members")
     runs = stored(texts.join(small(wanted), "id").select("id", "text").mapInArrow(_sequences, "id long, runs binary"), "sequences")
-    runs = small(runs, "length(runs)")
-    other = small(runs.select(F.col("id").alias("other"), F.col("runs").alias("other_runs")), "length(other_runs)")
-    links = lambda pairs: stored(pairs.join(runs, "id").join(other, "other").select("id", "other", "runs", "other_runs").mapInArrow(
-        partial(_compared, similarity=similarity), "id long, other long"), "near-links")
+    links = lambda pairs: similar_pairs(pairs, runs, similarity)
     groups = components(links(pivot_pairs(members, similarity)))
     rare = rare_runs(members, groups, runs, similarity)
     for every in (False, True):  # the first joins large groups, so that few pairs are left for the second
