@@ -270,3 +270,47 @@ def score_vs_odds(outcomes: DataFrame) -> DataFrame:
     groups = F.array_compact(F.array(F.lit("all"), F.when(rank <= 1, "winner"), F.when(rank <= 3, "placed")))
     return outcomes.filter(F.col("odds").isNotNull()).select(
         F.explode(groups).alias("group"), "race_id", "horse_number", "blend", "odds")
+
+
+COMBINATION_PAYOUTS = {
+    "wakuren": ["wakuren"], "umaren": ["umaren"], "umatan": ["umatan"], "wide": ["wide_1_2", "wide_1_3", "wide_2_3"],
+    "renhuku3": ["renhuku3"], "rentan3": ["rentan3"],
+}
+
+
+def best_three(runners: DataFrame) -> DataFrame:
+    """(race_id, a, b, c): rank and frame_number of the three runners with the highest blends, the lowest horse_number
+    first among equal ones.  Races with fewer scored runners are left out."""
+    order = Window.partitionBy("race_id").orderBy(F.desc("blend"), "horse_number")
+    first = runners.where("blend is not null").withColumn("_place", F.row_number().over(order)).where("_place <= 3")
+    runner = F.struct("rank", "frame_number")
+    best = first.groupBy("race_id").agg(*[F.max(F.when(F.col("_place") == k, runner)).alias(name) for k, name in enumerate("abc", 1)])
+    return best.where("c is not null")
+
+
+def combination_bets(best: DataFrame, races: DataFrame) -> DataFrame:
+    """Per combination bet type: bets on each race's best-scored pair or triple, hits, money returned and profit.
+
+    A race has a bet if all its payouts of the type exceed 0.  Stakes are 100 yen.
+    """
+    a, b, c = (F.col(f"{name}.rank") for name in "abc")
+    frames = F.sort_array(F.array("a.frame_number", "b.frame_number")) == F.sort_array(F.array("frame_number_first", "frame_number_second"))
+    pair = lambda i, j: (F.least(a, b) == i) & (F.greatest(a, b) == j)
+    won = {
+        "wakuren": [(frames, "wakuren")],
+        "umaren": [(pair(1, 2), "umaren")],
+        "umatan": [((a == 1) & (b == 2), "umatan")],
+        "wide": [(pair(i, j), f"wide_{i}_{j}") for i, j in ((1, 2), (1, 3), (2, 3))],
+        "renhuku3": [(F.sort_array(F.array(a, b, c)) == F.array(F.lit(1), F.lit(2), F.lit(3)), "renhuku3")],
+        "rentan3": [((a == 1) & (b == 2) & (c == 3), "rentan3")],
+    }
+    payouts = sorted({p for names in COMBINATION_PAYOUTS.values() for p in names})
+    settled = best.join(races.select("race_id", "frame_number_first", "frame_number_second", *payouts), "race_id")
+    rows = []
+    for kind, names in COMBINATION_PAYOUTS.items():
+        offered = F.coalesce(F.least(*names) > 0 if len(names) > 1 else F.col(names[0]) > 0, F.lit(False))
+        paid = F.coalesce(*[F.when(hit, F.col(payout)) for hit, payout in won[kind]])
+        rows.append(F.struct(F.lit(kind).alias("bet_type"), F.count_if(offered).alias("bets"), F.count_if(offered & paid.isNotNull()).alias("hits"),
+                             F.coalesce(F.sum(F.when(offered, paid)), F.lit(0)).cast("bigint").alias("returned")))
+    profit = F.col("returned") - 100 * F.col("bets")
+    return summary_rows(settled, rows).withColumn("profit", profit).withColumn("roi", F.when(F.col("bets") > 0, profit / (100 * F.col("bets"))))

@@ -88,6 +88,15 @@ def last_time_histogram(spark: SparkSession, root: str, n: int = 50) -> DataFram
     return e.histogram(clean_runners(spark, root), "last_time", n)
 
 
+def combination_bets(spark: SparkSession, root: str) -> DataFrame:
+    """Bets on pairs and triples of the best-scored runners of flat, settleable races, by bet type."""
+    scored = stored(scored_runners(spark, root), "scored-runners")
+    races = e.settleable_races(scored).select("race_id")
+    frames = clean_runners(spark, root).select("race_id", "horse_number", "frame_number")
+    runners = scored.where("is_obstacle = 0").join(races, "race_id", "left_semi").join(frames, ["race_id", "horse_number"])
+    return e.combination_bets(e.best_three(runners), clean_races(spark, root))
+
+
 SCORE_RUNS = {"predict_is_tansyo": "search-2019-12", "predict_is_hukusyo": "folds-2019-12"}
 
 

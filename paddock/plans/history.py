@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import clean as c
+from paddock.operators import form
 from paddock.operators import history as h
 from paddock.operators.ordering import with_ordinal
 from paddock.plans.cleaning import clean_races, clean_runners
+from paddock.session import work_path
 from paddock.sources import tables as t
 
 # Pre-race runner and race columns that become features and are lagged.
@@ -68,6 +70,21 @@ def lag_intervals(spark: SparkSession, root: str) -> DataFrame:
     return lagged.select("race_id", "horse_number", *h.interval_columns())
 
 
+def connections_form(spark: SparkSession, root: str) -> DataFrame:
+    """The record of each runner's jockey, trainer and owner up to the day before the race."""
+    return form.connections_form(clean_runners(spark, root))
+
+
+def past_only_fills(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The clean runner table with gaps filled from earlier races only, written to ``out`` with all its columns."""
+    parsed = c.with_race(c.runner_columns(c.starters(t.raw_runners(spark, root))), clean_races(spark, root), ["date", "distance"])
+    filled = c.add_ratios(form.fill_from_past(parsed.where("date is not null"))).select(*c.CLEAN_RUNNER_COLUMNS)
+    path = f"{out.rstrip('/')}/runners" if out else work_path(spark, "past-filled-runners")
+    filled.write.parquet(path)
+    return spark.read.parquet(path).select(
+        "race_id", "horse_number", "goal_time", "last_time", "half_way_rank", "horse_weight", "avg_velocity", "burden_weight_rate")
+
+
 def race_labels(spark: SparkSession, root: str) -> DataFrame:
     return h.add_labels(clean_runners(spark, root)).select("race_id", "horse_number", "is_tansyo", "is_hukusyo")
 

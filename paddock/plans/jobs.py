@@ -22,6 +22,7 @@ from paddock.session import stored, work_path
 from paddock.sources import manifests as m
 from paddock.sources import pages as p
 from paddock.sources import tables as t
+from paddock.sources.files import list_page_files, read_page_files
 from paddock.sources.versions import Change, publish, read_version
 
 STATUS_COLUMNS = ["race_id", "fetch_id", "year", "status", "n_runners", "error"]
@@ -137,6 +138,37 @@ def store_new_pages(spark: SparkSession, root: str, out: str | None = None) -> D
     return pages.select("race_id", "year", "month", "fetch_id", "fetched_at")
 
 
+def load_page_folders(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Loads an archive of page files, ``<year>/<month>/<race_id>.html`` below ``folder``, into the page store in ``path``.
+
+    Usable pages of races that are not held yet are stored; unusable ones are listed beside them.  The store keeps a list
+    of the files it has loaded, so that loading again opens only month folders with new or changed files.  Returns
+    that list: (race_id, year, month, n_bytes, usable).
+    """
+    files, known = list_page_files(spark, folder), read_version(spark, f"{path}/loaded", "files")
+    seen = ["path", "n_bytes", "modified"]
+    new = stored(files if known is None else files.join(known, seen, "left_anti"), "new-page-files")
+    months = [r.folder for r in new.select("folder").distinct().collect()]
+    if months:
+        fetches = read_page_files(spark, months).withColumns({"n_bytes": F.length("body"), "usable": p.has_end_tag()})
+        fetches = stored(fetches.join(new.select("race_id", "year", "month"), ["race_id", "year", "month"], "left_semi"), "page-files")
+        if _exists(spark, f"{path}/pages"):
+            held = spark.read.parquet(f"{path}/pages").select("race_id")
+            store_pages(fetches.join(held, "race_id", "left_anti").drop("n_bytes", "usable"), path)
+        else:
+            store_pages(fetches.drop("n_bytes", "usable"), path)
+        listed = new.drop("folder").join(fetches.select("race_id", "year", "month", "usable"), ["race_id", "year", "month"])
+        years = [r.year for r in listed.select("year").distinct().collect()]
+        if known is not None:
+            same = ["race_id", "year", "month"]
+            listed = listed.unionByName(read_version(spark, f"{path}/loaded", "files", only=years).join(listed, same, "left_anti"))
+        publish(spark, f"{path}/loaded", {"files": Change(listed, "year", years)})
+    found = read_version(spark, f"{path}/loaded", "files")
+    if found is None:
+        return spark.createDataFrame([], "race_id string, year int, month int, n_bytes bigint, usable boolean")
+    return found.select("race_id", "year", "month", "n_bytes", "usable")
+
+
 # ---------------------------------------------------------------- extraction
 
 
@@ -315,22 +347,23 @@ def upsert_clean_races(spark: SparkSession, root: str, out: str | None = None) -
 
 def update_refresh(spark: SparkSession, root: str, out: str | None = None,
                    as_of: tuple[int, int] = (2019, 11)) -> DataFrame:
-    """Refreshes manifests, the fetch frontier and the raw tables for ``as_of``, idempotently.
+    """Refreshes manifests, the page store and the raw tables for ``as_of``, idempotently.
 
     Steps: months still needing a URL list; new lists from listing pages written over only those
-    months; races listed but not fetched; years whose pages are not all extracted; extraction of
-    the current pages (skipping committed ones).  Returns one row per step with its row count.
+    months; races listed but not fetched; the page store; years whose pages are not all extracted; extraction of
+    the current pages (skipping published ones).  Returns one row per step with its row count.
     A second run over the same inputs writes the same files and adds nothing.
     """
     path = _out(spark, out, "refresh")
     pending = ingest.pending_months(spark, root, as_of)
     stored_manifest = write_month_manifests(spark, root, f"{path}/manifests")
     frontier = m.fetch_frontier(m.read_manifests(stored_manifest), t.result_pages(spark, root))
+    held_pages = store_pages(t.result_pages(spark, root), f"{path}/pages")
     pending_years = pending_extraction_years(spark, root)
     status = extract_pages_to_raw(spark, root, f"{path}/raw")
     steps = [
         ("pending_months", pending), ("manifest_lines", stored_manifest), ("fetch_frontier", frontier),
-        ("pending_years", pending_years), ("extracted_pages", status.filter(F.col("status") == "ok")),
+        ("stored_pages", held_pages), ("pending_years", pending_years), ("extracted_pages", status.filter(F.col("status") == "ok")),
         ("error_pages", status.filter(F.col("status") == "error")),
     ]
     rows = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("step"), "n") for name, df in steps]

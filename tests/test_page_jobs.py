@@ -44,3 +44,24 @@ def test_pages_in_month_folders(spark, tmp_path):
     (folder / "201905030811.html").write_text("<html></html>")
     row = read_page_files(spark, str(tmp_path)).first()
     assert (row.race_id, row.year, row.month) == ("201905030811", 2019, 5)
+
+
+def test_page_folders_are_loaded_once(spark, tmp_path, monkeypatch):
+    page = "<html>\u30da\u30fc\u30b8</html>"
+    files = {"2018/12/201905030811.html": page.encode(), "2019/1/201905030812.html": page.encode("euc_jp"),
+             "2019/1/201905030813.html": b"<html>cut", "2019/1/notes.txt": b"no page"}
+    archive, store = tmp_path / "archive", str(tmp_path / "store")
+    for name, body in files.items():
+        (archive / name).parent.mkdir(parents=True, exist_ok=True)
+        (archive / name).write_bytes(body)
+    first = sorted(map(tuple, jobs.load_page_folders(spark, str(archive), store).collect()))
+    assert first == [("201905030811", 2018, 12, len(page.encode()), True), ("201905030812", 2019, 1, len(page.encode("euc_jp")), True),
+                     ("201905030813", 2019, 1, 9, False)]
+    pages = lambda: {r.race_id: r.html for r in spark.read.parquet(f"{store}/pages").collect()}
+    assert pages() == {"201905030811": page, "201905030812": page}
+    opened = []
+    monkeypatch.setattr(jobs, "read_page_files", lambda spark, folders: opened.extend(folders) or read_page_files(spark, folders))
+    assert sorted(map(tuple, jobs.load_page_folders(spark, str(archive), store).collect())) == first and not opened
+    (archive / "2018/12/201905030815.html").write_bytes(page.encode())
+    assert jobs.load_page_folders(spark, str(archive), store).count() == 4 and len(pages()) == 3
+    assert [folder.split("/")[-2:] for folder in opened] == [["2018", "12"]]
