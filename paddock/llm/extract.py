@@ -27,12 +27,14 @@ TEMPLATE_PAGES = 10  # a template element stands on at least this many different
 TEMPLATE_SHARE = 0.5  # and on this share of them
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output progress q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+# Elements that begin and end a block of text; all others stand within one.
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search section "
+    "summary table tbody td tfoot th thead title tr ul".split())
 # Elements that never hold article text.
 DROPPED = frozenset(
-    "aside audio button canvas datalist dialog embed form iframe input math menu nav noscript object script select style "
+    "aside audio button canvas datalist dialog embed form iframe input menu nav noscript object script select style "
     "svg template textarea title video".split())
 # Words in a class or id that name page furniture, wherever it stands.
 FURNITURE = frozenset(
@@ -42,6 +44,11 @@ FURNITURE = frozenset(
     "toolbar widget".split())
 # These name it only outside the article: an article may have a header with its title.
 OUTER = frozenset("bottombar footer header masthead topbar".split())
+# Inside an article, a name is furniture only if it says nothing else than these and the words above: "share-buttons", but
+# not "market-share".
+PARTS = frozenset(
+    "articles area bar block bottom box button buttons container icon icons inner item items link links list panel posts "
+    "section stories text title top wrap wrapper".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)  # "has-sidebar" describes a page, not a side column
@@ -61,9 +68,10 @@ def is_furniture(tag: str, attrs: list[tuple[str, str | None]], inside: bool) ->
     for name, value in attrs:
         value = value or ""
         if name in ("class", "id") and value:
-            named = {x.lower() for x in NAME.findall(LAYOUT.sub("", value))}
-            if named & FURNITURE or not inside and named & OUTER:
-                return True
+            for one in LAYOUT.sub("", value).split():
+                named = {x.lower() for x in NAME.findall(one)}
+                if named & FURNITURE and (not inside or named <= FURNITURE | PARTS) or not inside and named & OUTER:
+                    return True
         elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in ROLES \
                 or name == "style" and HIDDEN.search(value):
             return True
@@ -99,7 +107,7 @@ class Page(HTMLParser):
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             tag, scope, first = self.open.pop()
-            if tag not in INLINE:
+            if tag in BLOCKS:
                 self._flush()
                 if not self.dropped and len(self.blocks) > first:
                     self.elements.add((first, len(self.blocks)))
@@ -116,7 +124,7 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self._close_open({"p"}, {"table", "button", "article", "section", "div", "aside", "nav", "form"})
             if tag in ENDS:
                 self._close_open(*ENDS[tag])
@@ -135,7 +143,7 @@ class Page(HTMLParser):
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 return self._close_to(k)
-            if tag in INLINE and self.open[k][0] not in INLINE:
+            if tag not in BLOCKS and self.open[k][0] in BLOCKS:
                 return  # a stray end tag does not end the block around it
 
     def handle_data(self, data: str) -> None:

@@ -107,15 +107,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url"
 def judged_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(page_id, url, good): pages whose article is a labelled document take its label; others have none.
 
-    A document is good if its quality is 1 and it is not toxic.  Texts are compared without white space.
+    A document is good if its quality is 1 and it is not toxic.  Texts are compared without white space; blank ones, and
+    pages without an article, equal nothing.
     """
     plain = F.regexp_replace(F.regexp_extract("html", r"(?s)</h1>(.*)</article>", 1), r"<[^>]*>|\s+", "")
     for name, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
         plain = F.replace(plain, F.lit(name), F.lit(character))
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")
-    texts = docs.select("doc_id", F.md5(F.regexp_replace("text", r"\s+", "")).alias("digest"))
+    texts = docs.select("doc_id", F.md5(F.nullif(F.regexp_replace("text", r"\s+", ""), F.lit(""))).alias("digest"))
     known = texts.join(labels.select("doc_id", good), "doc_id").groupBy("digest").agg(F.min("good").alias("good"))
-    return pages.select("page_id", "url", F.md5(plain).alias("digest")).join(known, "digest", "left").drop("digest")
+    return pages.select("page_id", "url", F.md5(F.nullif(plain, F.lit(""))).alias("digest")).join(known, "digest", "left").drop("digest")
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

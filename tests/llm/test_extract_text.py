@@ -54,3 +54,12 @@ def test_stored_pages_give_back_the_documents_they_show(spark, small):
     assert sum(whole) >= 0.85 * len(rows)  # about a tenth of the stored pages is cut short
     assert all(any(k.startswith(b[:-1]) for k in known) for b, w in zip(body, whole) if not w)
     assert all(r.n_chars == len(r.text) for r in rows)
+
+
+def test_paragraphs_stay_whole():
+    text = lambda body: [block for _, block in Page(f"<html><body><article>{body}</article></body></html>").blocks]
+    assert text("<p>foo <script>var x</script> bar <svg><path/></svg>baz <picture><img></picture>end</p>") == ["foo bar baz end"]
+    assert text("<p>where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>") == ["where x=2 holds"]
+    kept = "".join(f'<div class="{name}">{name}</div>' for name in ("market-share", "related-work", "notice-period"))
+    gone = "".join(f'<div class="{name}">{name}</div>' for name in ("share-buttons", "related-posts", "notice", "x ad"))
+    assert text(kept + gone) == ["market-share", "related-work", "notice-period"]

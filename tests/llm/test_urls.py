@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from paddock.llm.urls import RULES, judge_urls, page_verdicts, registered_domain, suffix
+from paddock.llm.urls import RULES, judge_urls, judged_pages, page_verdicts, registered_domain, suffix
 
 
 def expected(url):
@@ -45,3 +45,12 @@ def test_stored_pages(spark, small):
     rows = page_verdicts(spark, small).collect()
     assert len(rows) == len(pages)
     assert {r.page_id: (r.host, r.path, r.rule) for r in rows} == {i: expected(u) for i, u in pages.items()}
+
+
+def test_a_blank_document_labels_no_page(spark):
+    html = "<html><article><h1>t</h1>{}</article></html>"
+    pages = spark.createDataFrame([(1, "a", "<p>no article</p>"), (2, "b", html.format(" ")), (3, "c", html.format("<p>some text</p>")), (4, "d", None)],
+                                  "page_id long, url string, html string")
+    docs = spark.createDataFrame([(1, " "), (2, None), (3, "some text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0, 1), (2, 0, 1), (3, 1, 0)], "doc_id long, quality int, toxic int")
+    assert {r.page_id: r.good for r in judged_pages(pages, docs, labels).collect()} == {1: None, 2: None, 3: True, 4: None}
