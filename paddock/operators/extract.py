@@ -9,6 +9,8 @@ and the HTML entities of the site's pages decoded (``&nbsp;`` stays U+00A0).
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ ENTITIES = [
     ("&quot;", '"'), ("&#34;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&#38;", "&"), ("&amp;", "&"),
 ]
 
+REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,7});"
+MARKUP = [ord(c) for c in "\"&'<>"]
+
 PAYOUT_LABELS = {
     "単勝": ["tansyo"],
     "複勝": ["hukusyo_first", "hukusyo_second", "hukusyo_third"],
@@ -65,6 +70,25 @@ def decode_entities(c: Column) -> Column:
     return c
 
 
+def without_references(html: Column) -> Column:
+    """A page's text with its named and numeric character references replaced by their characters.
+
+    Those of markup characters stay, as they would be taken for tags here; :func:`text_of` decodes them in single cells.
+    """
+    names = F.create_map(*[F.lit(x) for pair in name2codepoint.items() for x in pair])
+
+    def decoded(text: Column, reference: Column) -> Column:
+        body = F.substring(reference, F.lit(2), F.length(reference) - 2)
+        code = (F.when(F.lower(F.substring(body, 1, 2)) == "#x", F.conv(F.substring(body, F.lit(3), F.length(body)), 16, 10).try_cast("int"))
+                .when(F.substring(body, 1, 1) == "#", F.substring(body, F.lit(2), F.length(body)).try_cast("int"))
+                .otherwise(F.try_element_at(names, body)))
+        plain = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF) & ~code.isin(MARKUP)
+        character = F.when(plain, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        return F.replace(text, reference, F.coalesce(character, reference))
+
+    return F.aggregate(F.array_distinct(F.regexp_extract_all(html, F.lit(REFERENCE), 0)), html, decoded)
+
+
 def text_of(c: Column) -> Column:
     """Element content as text: tags removed, entities decoded, white space kept."""
     return decode_entities(F.regexp_replace(c, r"<[^>]*>", ""))

@@ -172,12 +172,12 @@ def load_page_folders(spark: SparkSession, folder: str, path: str) -> DataFrame:
 # ---------------------------------------------------------------- extraction
 
 
-def raw_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def raw_tables(parsed: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(raw races, raw runners, status) from parsed pages.
 
     A page is good when its header, podium, payouts and at least one runner row all parse; its
     race row joins those fields in the stored 28-column order.  Runner rows keep the 19 stored
-    columns plus the page year.
+    columns plus the page year.  Races and runners also get the page columns named in ``keep``.
     """
     err = x.page_error(parsed)
     marked = parsed.withColumn("error", err)
@@ -187,9 +187,9 @@ def raw_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.col("podium.total_horse_number").cast("string").alias("total_horse_number"),
         *[F.col(f"podium.{col}").alias(col) for col in t.PODIUM_COLUMNS],
         *[F.col(f"payouts.{col}").alias(col) for col in t.PAYOUT_COLUMNS],
-        "year",
+        "year", *keep,
     )
-    cells = good.select("race_id", "year", F.posexplode("cells").alias("_pos", "_cells"))
+    cells = good.select("race_id", "year", *keep, F.posexplode("cells").alias("_pos", "_cells"))
     full = cells.filter(F.size("_cells") >= x.MIN_RUNNER_CELLS)
 
     def text(i: int) -> F.Column:
@@ -199,7 +199,7 @@ def raw_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         return x.link_id(F.get(F.col("_cells"), i))
 
     cols = {**{k: text(i) for k, i in x.RUNNER_TEXT_CELLS.items()}, **{k: link(i) for k, i in x.RUNNER_LINK_CELLS.items()}}
-    runners = full.select("race_id", *[cols[k].alias(k) for k in t.RAW_RUNNER_COLUMNS[1:]], "year")
+    runners = full.select("race_id", *[cols[k].alias(k) for k in t.RAW_RUNNER_COLUMNS[1:]], "year", *keep)
     n_runners = F.size(F.filter("cells", lambda cl: F.size(cl) >= x.MIN_RUNNER_CELLS))
     status = marked.select(
         "race_id", "fetch_id", "year",
@@ -231,8 +231,8 @@ def commit_groups(year_pages: list[tuple[int, int]], pages_per_commit: int) -> l
 def parsed_pages(pages: DataFrame, keys: DataFrame) -> DataFrame:
     """The fetches named by ``keys`` (race_id, fetch_id), decoded and parsed; no other page is decoded or shuffled."""
     chosen = pages.join(keys.select("race_id", "fetch_id"), ["race_id", "fetch_id"], "left_semi")
-    html = p.decode_pages(chosen).select("race_id", "fetch_id", "year", "month", "fetched_at", "html")
-    return x.parse_pages(html)
+    html = x.without_references(F.col("html")).alias("html")
+    return x.parse_pages(p.decode_pages(chosen).select("race_id", "fetch_id", "year", "month", "fetched_at", html))
 
 
 def current_keys(pages: DataFrame) -> DataFrame:

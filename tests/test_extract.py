@@ -10,6 +10,7 @@ import datetime as dt
 
 import pytest
 
+from paddock.operators import extract
 from paddock.plans import jobs, pages
 from paddock.sources.versions import read_version
 
@@ -69,7 +70,7 @@ def store(spark, tmp_path_factory):
         ("201810010314", 5, 60, "UTF-8", render(RUNNERS, FULL_PAY1, PAY2, title="cut copy")[:900]),
         # a later usable refetch replaces the first
         ("201810010315", 6, 0, "UTF-8", render(RUNNERS, FULL_PAY1, PAY2, title="old")),
-        ("201810010315", 7, 60, "UTF-8", render(RUNNERS, FULL_PAY1, PAY2, title="new")),
+        ("201810010315", 7, 60, "UTF-8", render(RUNNERS, FULL_PAY1, PAY2, title="new caf&eacute; &amp; bar")),
         # a whole page with one payout table only
         ("201810010316", 8, 0, "UTF-8", render(RUNNERS, FULL_PAY1, []).replace('<table class="pay_table_01">\n\n</table>\n', "")),
     ]
@@ -94,7 +95,7 @@ def test_header_fields(spark, store):
         "11 R", "3歳未勝利", "ダ右1200m", "天候 : 小雨", "ダート : 稍重", "発走 : 15:25", "2018年3月4日", "1回小倉3日目")
     assert h["201810010313"].race_title == "ＥＵＣ特別"
     assert h["201810010314"].race_title == "first copy"
-    assert h["201810010315"].race_title == "new"
+    assert h["201810010315"].race_title == "new café & bar"
 
 
 def test_podium_counts_every_result_row(spark, store):
@@ -155,3 +156,10 @@ def test_a_repaired_page_leaves_quarantine(spark, store, tmp_path):
     assert read_version(spark, out, "quarantine").count() == 0
     assert read_version(spark, out, "raw_races").where("race_id = '201810010316'").count() == 1
     assert read_version(spark, out, "quarantine", version=1).count() == 1
+
+
+def test_character_references(spark):
+    cases = {"Caf&eacute; &#8217;A&#x27; &#x3042;": "Caf\u00e9 \u2019A&#x27; \u3042", "a &lt;b&gt; &amp; &nbsp;|&#160;|": "a &lt;b&gt; &amp; \xa0|\xa0|",
+             "&unknown; &#0; &#xD800; &#1114112; & ;": "&unknown; &#0; &#xD800; &#1114112; & ;", None: None, "&#128014;": "\U0001f40e"}
+    df = spark.createDataFrame([(k,) for k in cases], "html string")
+    assert {r.html: r.text for r in df.select("html", extract.without_references(df.html).alias("text")).collect()} == cases

@@ -75,3 +75,9 @@ def test_refresh_again_adds_nothing(spark, small, tmp_path, runs):
     assert results[0] == results[-1]
     manifest = spark.read.parquet(f"{out}/manifests")
     assert manifest.count() == manifest.select("year", "month", "line_no").distinct().count()
+
+
+def test_next_page_link_with_markup(spark):
+    pages = [(1, '<a href="/2"><span>次</span></a>'), (2, "<a href='/3'>次へ</a>"), (3, "<abbr>次</abbr>"), (4, '<a href="/1">前</a> <a href="/5">\n 次 </a>')]
+    df = spark.createDataFrame([(i, 2019, 5, 1, f"<html>240件中{html}</html>") for i, html in pages], "listing_id long, year int, month int, page_no int, html string")
+    assert {r.listing_id: r.has_next for r in m.listing_page_summary(df).collect()} == {1: True, 2: False, 3: False, 4: True}
