@@ -48,7 +48,7 @@ OUTER = frozenset("bottombar footer header masthead topbar".split())
 # not "market-share".
 PARTS = frozenset(
     "articles area bar block bottom box button buttons container icon icons inner item items link links list panel posts "
-    "section stories text title top wrap wrapper".split())
+    "section slot stories text title top unit wrap wrapper".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)  # "has-sidebar" describes a page, not a side column
