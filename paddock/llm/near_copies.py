@@ -282,10 +282,12 @@ def rare_run_pairs(rare: DataFrame, groups: DataFrame, similarity: float, every:
 
 
 def similar_pairs(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
-    """The (id, other) in ``pairs`` whose sequences are similar enough; only the sequences of texts in pairs move."""
+    """The (id, other) in ``pairs`` whose sequences are similar enough.
+
+    Only the sequences of texts in pairs move; they are shuffled and not broadcast, as they would fill the driver."""
     pairs = stored(pairs, "pairs-to-compare")
     ids = pairs.select("id").union(pairs.select("other")).distinct()
-    own = small(runs.join(small(ids), "id"), "length(runs)")
+    own = runs.join(small(ids), "id")
     other = own.select(F.col("id").alias("other"), F.col("runs").alias("other_runs"))
     both = pairs.join(own, "id").join(other, "other").select("id", "other", "runs", "other_runs")
     return stored(both.mapInArrow(partial(_compared, similarity=similarity), "id long, other long"), "near-links")
