@@ -38,15 +38,23 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isFile()
 
 
+BATCH_BYTES = 128_000_000  # of page files in a micro-batch
+
+
 def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The pages under ``source`` as a stream, with the stored schema.
 
+    Micro-batches are cut by the size of their files, or hold ``max_files_per_trigger`` files each.  Every batch costs
+    the same for its state and its commits, so many small files share one.
+
     A folder is streamed as it is: every Parquet file that lands in it is new input.  A single
     file is streamed as its folder restricted to that file's name.
     """
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     if _is_file(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
@@ -122,6 +130,9 @@ def stream_page_arrivals(spark: SparkSession, root: str, out: str | None = None,
 # ---------------------------------------------------------------- extraction
 
 
+PAGES_PER_TASK = 500
+
+
 def _newest_keys(status_versions: DataFrame) -> DataFrame:
     return status_versions.groupBy("race_id").agg(F.max(page_key()).alias("_have"))
 
@@ -137,18 +148,17 @@ def extract_batch(batch: DataFrame, existing: DataFrame | None) -> tuple[DataFra
     arriving late never replaces a newer page.
     """
     # The current fetch is chosen on the raw bytes; only that fetch of each race is decoded.
-    current = p.decode_pages(p.current_fetches(batch))
+    current = p.current_fetches(batch.filter(F.col("race_id").isNotNull()))
     if existing is not None:
         have = _newest_keys(existing)
         current = current.join(have, "race_id", "left").filter(
             F.col("_have").isNull() | (page_key() > F.col("_have"))
         ).drop("_have")
+    # Parsing costs far more than its input's size suggests, so pages are dealt out by their number.
+    current = p.decode_pages(current.repartition(1 + batch.count() // PAGES_PER_TASK))
     parsed = x.parse_pages(current.select("race_id", "fetch_id", "year", "month", "fetched_at", "html")).persist()
-    races, runners, status = raw_tables(parsed)
-    keyed = parsed.select("race_id", "fetch_id", "fetched_at")
-    status = status.join(keyed, ["race_id", "fetch_id"])
-    races = races.join(keyed, "race_id")
-    runners = runners.join(keyed, "race_id")
+    races, runners, _ = raw_tables(parsed, ("fetch_id", "fetched_at"))
+    status = raw_tables(parsed)[2].join(parsed.select("race_id", "fetch_id", "fetched_at"), ["race_id", "fetch_id"])
     return status, races, runners, parsed
 
 
@@ -229,6 +239,16 @@ def stream_extract_pages(spark: SparkSession, root: str, out: str | None = None,
     return current_status(view).select(*STATUS_COLUMNS)
 
 
+def extract_stored_pages(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`stream_extract_pages` over pages that have piled up: micro-batches are cut by size, not one for each file."""
+    return stream_extract_pages(spark, root, max_files_per_trigger=None)
+
+
+def count_stored_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`stream_page_arrivals` over pages that have piled up: micro-batches are cut by size, not one for each file."""
+    return stream_page_arrivals(spark, root, max_files_per_trigger=None)
+
+
 def stored_raw_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(raw races, raw runners) of the current pages written by :func:`stream_extract_pages`."""
     status = current_status(status_view(spark, path))

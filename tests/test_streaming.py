@@ -93,3 +93,14 @@ def test_compacted_status_gives_the_same_result(spark, small, tmp_path, batch_st
     assert streams._snapshot_ids(spark, f"{out}/status_compact") == [2, 4, 6]
     races, _ = streams.stored_raw_tables(spark, out)
     assert races.count() == races.select("race_id").distinct().count()
+
+
+def test_pages_of_a_batch_are_parsed_by_several_tasks(spark, small, monkeypatch):
+    batch = spark.read.parquet(f"{small}/result_pages.parquet")
+    monkeypatch.setattr(streams, "PAGES_PER_TASK", batch.count() // 4)
+    status, races, _, parsed = streams.extract_batch(batch, None)
+    try:
+        assert parsed.rdd.getNumPartitions() >= 4
+        assert races.count() == status.where("status = 'ok'").count() > 0
+    finally:
+        parsed.unpersist()
