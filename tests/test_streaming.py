@@ -104,3 +104,12 @@ def test_pages_of_a_batch_are_parsed_by_several_tasks(spark, small, monkeypatch)
         assert races.count() == status.where("status = 'ok'").count() > 0
     finally:
         parsed.unpersist()
+
+
+def test_small_stored_files_share_a_batch(spark, small, tmp_path, monkeypatch):
+    pages = spark.read.parquet(f"{small}/result_pages.parquet")
+    pages.repartition(5).write.parquet(str(tmp_path / "result_pages.parquet"))
+    monkeypatch.setattr(streams, "work_path", lambda spark, name: str(tmp_path / name))
+    found = streams.count_stored_arrivals(spark, str(tmp_path))
+    assert found.agg(F.sum("n_fetches")).first()[0] == pages.count()
+    assert len(list((tmp_path / "page_arrivals" / "updates").glob("batch=*"))) == 1
