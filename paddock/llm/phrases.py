@@ -32,9 +32,9 @@ BEST = 2000  # phrases of each language
 SCALE = 2_000_000  # scores go up to half of it
 NO_LANGUAGE = "und"
 BURST = 20_000  # entries of a hash container
-ENTRIES = 1_000_000  # of a task's trie, about 200 MB
+ENTRIES = 500_000  # of a task's trie, about 100 MB
 FILTER_BITS = 26  # 8 MB
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000  # of texts at a time; their arrays take about fifty times as much
 
 BLANK, BREAK = b" \t", b".,;:!?\n\v\f\r"
 KIND = np.array([1 if b in BLANK else 2 if b in BREAK else 0 for b in range(256)], np.uint8)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from paddock.llm import phrases
 from paddock.llm.phrases import Subtree, collocations, document_phrases
@@ -78,3 +80,13 @@ def test_trie_counts_all_phrases():
 def test_stored_documents(spark, small):
     docs = [(r.lang, r.text) for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
     assert found(document_phrases(spark, small)) == plain(docs)
+
+
+def test_entries_leave_before_they_fill_the_memory():
+    # Made-up words that hardly repeat, so that every pair is a new entry.
+    words = np.random.default_rng(1).integers(0, 1 << 40, 900_000)
+    texts = [" ".join(map(str, words[k : k + 1000])) for k in range(0, len(words), 1000)]
+    batches = iter(pa.table({"lang": ["en"] * len(texts), "text": texts}).to_batches(50))
+    every = SimpleNamespace(value=np.full(1 << (phrases.FILTER_BITS - 6), -1, np.int64).view(np.uint64))
+    next(phrases._phrases(batches, [2], 1, every, 0))
+    assert sum(b.num_rows for b in batches) > 300
