@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 import tracemalloc
 
-import pyarrow as pa
-
 from paddock.sources import pages as p
 
 
@@ -20,13 +18,15 @@ def test_bytes_are_decoded_as_python_does(spark):
     assert {r.fetch_id: (r.encoding, r.html, r.clean) for r in found} == {i: p._decode_one(body, charset) for i, body, charset in rows}
 
 
-def test_few_pages_are_held_as_text_at_once():
+def test_few_pages_are_held_as_text_at_once(spark):
     body = "<html>ページ</html>".encode("euc_jp") * 1000
-    bodies, charsets = pa.array([body] * 3000), pa.array(["EUC-JP"] * 3000)
     tracemalloc.start()
     try:
-        decoded = p._decode.func(bodies, charsets)
+        decoded = sum(p._decode.func(body, "EUC-JP")[2] for _ in range(3000))
         most = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
-    assert len(decoded) == 3000 and most < bodies.nbytes / 4
+    assert decoded == 3000 and most < 3000 * len(body) / 4
+    plan = p.decode_pages(spark.createDataFrame([(1, body, None)], "fetch_id int, body binary, charset string"))
+    nodes = plan._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in nodes and "ArrowEvalPython" not in nodes  # Arrow batches hold thousands of pages
