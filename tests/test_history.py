@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import history as h
+from paddock.operators.clean import CLEAN_RUNNER_COLUMNS
 from paddock.plans.cleaning import clean_runners
-from paddock.plans.history import build_features
+from paddock.plans.history import ONE_HOT_SOURCES, build_features, features_of
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -91,3 +92,20 @@ def test_hot_entities_are_lagged_by_ranges_with_the_same_result(spark):
     split = h.add_lags(df, specs, order=order, hot=hot)
     cols = ["race_id", "horse_number", *specs]
     assert sorted(map(tuple, split.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
+
+
+def test_wide_feature_rows_are_not_moved_to_drop_cold_start_races(spark):
+    starts = {"r1": "ab", "r2": "ab", "r3": "abc", "r4": "cab"}  # c starts first in r3
+    rows = [(race, horse, n, int(race[1]), n) for race, horses in starts.items() for n, horse in enumerate(horses, 1)]
+    made = spark.createDataFrame(rows, "race_id string, horse_id string, horse_number int, day int, rank int")
+    made = made.withColumn("date", F.make_timestamp_ntz(F.lit(2019), F.lit(1), F.col("day"), F.lit(0), F.lit(0), F.lit(0)))
+    cleaned = made.select(*[c if c in made.columns else F.lit(1).alias(c) for c in CLEAN_RUNNER_COLUMNS])
+    numbers = ["ground_status", "total_horse_number", "is_obstacle", "weather_rain", "weather_snow"]
+    races = made.select("race_id").distinct().select(
+        "race_id", *[F.lit(0).alias(c) for c in numbers], *[F.lit("x").alias(c) for c in ONE_HOT_SOURCES])
+    features = features_of(cleaned, races, [])
+    got = {(r.race_id, r.horse_number): (r.rank_1, r.rank_2, r.interval_date_1) for r in features.collect()}
+    assert got == {("r2", 1): (1, 0, 1), ("r2", 2): (2, 0, 1),
+                   ("r4", 1): (3, 0, 1), ("r4", 2): (1, 1, 1), ("r4", 3): (2, 2, 1)}
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("Window")]  # nothing is joined to rows that have their lags
